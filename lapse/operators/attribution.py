@@ -40,20 +40,22 @@ def attribute_logs(
     sessions: DataFrame,
     user: str = "msno",
     date_column: str = "date",
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parsed logs plus ``session_id`` and ``session_start_date``.
 
     ``logs`` has ``date_column`` as DATE.  One output row per log row of a
-    user with at least one session, copies included.
+    user with at least one session, copies included.  ``extra_columns`` of
+    the matched session (e.g. ``session_end_date``) are carried along.
     """
-    right = sessions.select(user, "session_id", "session_start_date")
+    right = sessions.select(user, "session_id", "session_start_date", *extra_columns)
     out = asof_backward(
         logs,
         right,
         by=user,
         left_time=date_column,
         right_time="session_start_date",
-        payload=["session_id"],
+        payload=["session_id", *extra_columns],
         tie_columns=["session_id"],
         bucket="month",
         keep_unmatched_keys=False,
@@ -62,6 +64,7 @@ def attribute_logs(
         *logs.columns,
         F.col("_match.session_id").alias("session_id"),
         F.col("_match.session_start_date").alias("session_start_date"),
+        *[F.col(f"_match.{c}").alias(c) for c in extra_columns],
     )
 
 
