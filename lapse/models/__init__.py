@@ -1,0 +1 @@
+"""Backtests, metrics and the boosted-tree churn model."""
