@@ -98,7 +98,7 @@ def _payment_key(tie_columns: Sequence[str], carry_columns: Sequence[str], extra
     return F.struct(F.col(EXPIRY).alias(EXPIRY), *[F.col(c) for c in tie_columns], *[F.col(c) for c in rest], *extra)
 
 
-def transaction_days(
+def day_rows(
     clean: DataFrame,
     settings: StudySettings = DEFAULT_SETTINGS,
     user: str = "msno",
@@ -106,23 +106,39 @@ def transaction_days(
     carry_columns: Sequence[str] | None = None,
     row_id: str | None = None,
 ) -> DataFrame:
-    """One row per (user, transaction day) with churn and session numbers.
+    """One row per (user, transaction day): first and last payment, payment count.
 
-    Columns: user, ``transaction_date``, ``first_row`` and ``last_row``
-    (structs of the day's first and last payment), ``n_rows``, ``next`` and
-    ``days_without_membership`` of the last payment, ``day_churn``,
-    ``session`` and ``prev_last_expiry`` (expiry of the previous day's last
-    payment).  With ``row_id``, ``last_row`` ends with the negated id so the
-    lowest id wins among identical last payments.
+    ``first_row`` and ``last_row`` are structs of the day's first and last
+    payment in payment order.  With ``row_id``, ``last_row`` ends with the
+    negated id so the lowest id wins among identical last payments.  Day rows
+    of several batches merge with :func:`merge_day_rows`.
     """
     ties = list(settings.payment_columns if tie_columns is None else tie_columns)
     carry = list(settings.payment_columns if carry_columns is None else carry_columns)
     extra = [(-F.col(row_id)).alias("_neg_id")] if row_id else []
-    days = clean.groupBy(user, TX_DATE).agg(
+    return clean.groupBy(user, TX_DATE).agg(
         F.min(_payment_key(ties, carry)).alias("first_row"),
         F.max(_payment_key(ties, carry, extra)).alias("last_row"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def merge_day_rows(days: DataFrame, user: str = "msno") -> DataFrame:
+    """Combine day rows of the same (user, day) coming from different batches."""
+    return days.groupBy(user, TX_DATE).agg(
+        F.min("first_row").alias("first_row"),
+        F.max("last_row").alias("last_row"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
+def day_windows(days: DataFrame, settings: StudySettings = DEFAULT_SETTINGS, user: str = "msno") -> DataFrame:
+    """Add churn and session numbers to day rows with per-user windows over days.
+
+    Adds ``next`` and ``days_without_membership`` of the day's last payment,
+    ``day_churn``, ``session`` and ``prev_last_expiry`` (expiry of the previous
+    day's last payment).
+    """
     w = Window.partitionBy(user).orderBy(TX_DATE)
     end = F.lit(settings.end_of_study)
     nxt = F.coalesce(F.lead(TX_DATE).over(w), end)
@@ -144,6 +160,21 @@ def transaction_days(
     )
 
 
+def transaction_days(
+    clean: DataFrame,
+    settings: StudySettings = DEFAULT_SETTINGS,
+    user: str = "msno",
+    tie_columns: Sequence[str] | None = None,
+    carry_columns: Sequence[str] | None = None,
+    row_id: str | None = None,
+) -> DataFrame:
+    """One row per (user, transaction day) with churn and session numbers.
+
+    See :func:`day_rows` and :func:`day_windows`.
+    """
+    return day_windows(day_rows(clean, settings, user, tie_columns, carry_columns, row_id), settings, user)
+
+
 def churn_flags(
     clean: DataFrame,
     settings: StudySettings = DEFAULT_SETTINGS,

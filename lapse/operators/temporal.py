@@ -8,7 +8,7 @@ one output row, even when several main rows share a key and date.
 
 Two strategies:
 
-``running`` (sum, mean, count, len, null_count, min, max, ewm):
+``running`` (sum, sum_values, mean, count, len, null_count, min, max, ewm):
     The auxiliary rows are first reduced to one row per (key, day) with a
     grouped aggregate (partial aggregation before the shuffle, so a key with
     a huge number of rows is combined on the map side).  Main rows and these
@@ -41,7 +41,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUNNING_OPERATIONS = ("sum", "mean", "count", "len", "null_count", "min", "max", "ewm")
+RUNNING_OPERATIONS = ("sum", "sum_values", "mean", "count", "len", "null_count", "min", "max", "ewm")
 
 # Blocks of this many half-lives bound the exponents of the decayed mean.
 _BLOCK_HALF_LIVES = 128
@@ -80,7 +80,8 @@ def running_point_in_time(
 ) -> DataFrame:
     """Main rows plus features ``{col}_{op}`` computed over strictly earlier aux rows.
 
-    ``operations`` come from :data:`RUNNING_OPERATIONS`; ``ewm`` produces one
+    ``operations`` come from :data:`RUNNING_OPERATIONS` (``sum`` is 0 when the
+    history holds only nulls, ``sum_values`` is null then); ``ewm`` produces one
     column per half-life (``{col}_{h}d`` or ``{col}_{suffix}``), half-lives in
     days for DATE columns and seconds for TIMESTAMP columns.  Features are
     ordered by operation, then column (and half-life for ``ewm``).
@@ -128,6 +129,8 @@ def running_point_in_time(
             n = F.sum(f"_n_{c}").over(upto)
             if op == "sum":
                 e = F.when(has_hist, F.coalesce(s, F.lit(0)))
+            elif op == "sum_values":
+                e = F.when(n > 0, s)
             elif op == "mean":
                 e = F.when(n > 0, s / n)
             elif op == "count":

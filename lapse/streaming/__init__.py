@@ -1,0 +1 @@
+"""Streaming jobs: log attribution, running user totals, de-duplication, current sessions."""
