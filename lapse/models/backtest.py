@@ -85,11 +85,11 @@ def plan_rate_backtest(table: DataFrame, n_folds: int = 5, label: str = "churn",
     train = folded.where("is_train")
     y = F.col(label).cast("double")
     overall = train.groupBy("fold").agg(F.avg(y).alias("_overall"))
-    per_plan = train.groupBy("fold", F.col(plan).alias("_plan")).agg(F.avg(y).alias("_rate"))
+    per_plan = train.groupBy(F.col("fold").alias("_pfold"), F.col(plan).alias("_plan")).agg(F.avg(y).alias("_rate"))
     test = folded.where(~F.col("is_train"))
+    cond = (F.col("fold") == F.col("_pfold")) & F.col(plan).eqNullSafe(F.col("_plan"))
     scored = (
-        test.join(per_plan, (test["fold"] == per_plan["fold"]) & test[plan].eqNullSafe(per_plan["_plan"]), "left")
-        .drop(per_plan["fold"])
+        test.join(per_plan, cond, "left")
         .join(F.broadcast(overall), "fold", "left")
         .withColumn("score", F.coalesce("_rate", "_overall"))
     )
