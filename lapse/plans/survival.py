@@ -115,3 +115,13 @@ def cumulative_incidence_predict(spark: SparkSession, folder: str, settings: Stu
     """Churn incidence at 30, 90, 180 and 365 days for every training row's stratum."""
     fitted = aalen_johansen(survival_records(load_sessions(spark, folder, settings)))
     return predict_incidence(fitted, training_table(spark, folder, settings))
+
+
+def survival_event_types(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Number of event types other than censoring among the session survival targets."""
+    return event_type_count(survival_records(load_sessions(spark, folder, settings)))
+
+
+def incidence_time_grid(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct event times of the fitted cumulative-incidence table, per auto-renewal stratum."""
+    return time_grid(aalen_johansen(survival_records(load_sessions(spark, folder, settings))))
