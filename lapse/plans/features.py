@@ -91,7 +91,9 @@ def user_history_stats(observations: DataFrame, logs: DataFrame, column: str = "
     n = F.sum(F.when(v.isNotNull(), f))
     s1 = F.sum(v * f)
     s2 = F.sum(v.cast("double") * v * f)
-    var = F.when(n >= 2, (s2 - s1 * s1 / n) / (n - 1))
+    # Cancellation can leave a tiny negative variance; clamp it (and keep null under two values).
+    raw_var = (s2 - s1 * s1 / n) / (n - 1)
+    var = F.when(n >= 2, F.when(raw_var < 0, F.lit(0.0)).otherwise(raw_var))
     aggs = {
         f"{column}_count": F.coalesce(n, F.lit(0)).cast("bigint"),
         f"{column}_len": F.sum(f).cast("bigint"),
@@ -100,8 +102,8 @@ def user_history_stats(observations: DataFrame, logs: DataFrame, column: str = "
         f"{column}_min": F.min(v),
         f"{column}_max": F.max(v),
         f"{column}_median": F.percentile(v, F.lit(0.5), f).cast("double"),
-        f"{column}_std": F.sqrt(F.greatest(var, F.lit(0.0))),
-        f"{column}_var": F.greatest(var, F.lit(0.0)),
+        f"{column}_std": F.sqrt(var),
+        f"{column}_var": var,
         f"{column}_last": F.max(F.struct(F.col("date"), v)).getField("_v"),
     }
     return join_point_in_time(observations, daily, "msno", "observation_date", "date", aggs)

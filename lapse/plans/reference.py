@@ -511,3 +511,97 @@ REFERENCE_SQL = {
     "sample_session_users": SAMPLE_SESSION_USERS,
     "event_asof_last_purchase": EVENT_ASOF_LAST_PURCHASE,
 }
+
+EVENT_POINT_IN_TIME_FEATURES = """WITH ev AS (
+  SELECT event_id, user_id, CAST(ts AS TIMESTAMP) AS ts, value FROM events
+),
+times AS (
+  SELECT user_id, ts, count(*) AS n_rows, sum(value) AS s, count(value) AS n, min(value) AS x
+  FROM ev WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, ts
+),
+times_prev AS (
+  SELECT *, lag(CASE WHEN x IS NOT NULL THEN ts END IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY ts) AS p
+  FROM times
+),
+points AS (SELECT DISTINCT user_id, ts FROM ev WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+pairs AS (
+  SELECT q.user_id AS q_user, q.ts AS q_ts, h.*,
+    max(CASE WHEN h.x IS NOT NULL THEN h.ts END) OVER (PARTITION BY q.user_id, q.ts) AS tn
+  FROM points q JOIN times_prev h ON h.user_id = q.user_id AND h.ts < q.ts
+),
+feats AS (
+  SELECT q_user, q_ts, sum(n_rows) AS prior_events,
+    CASE WHEN sum(n) > 0 THEN sum(s) END AS prior_value_sum,
+    sum(s) / NULLIF(sum(n), 0) AS prior_value_mean,
+    sum(CASE WHEN x IS NOT NULL THEN x * (
+      power(2.0, -(epoch_us(tn) - epoch_us(ts)) / 3600e6)
+      - CASE WHEN p IS NULL THEN 0 ELSE power(2.0, -(epoch_us(tn) - epoch_us(p)) / 3600e6) END) END) AS prior_value_decay_1h
+  FROM pairs GROUP BY q_user, q_ts
+)
+SELECT e.event_id, e.user_id, e.ts, f.prior_events, f.prior_value_sum, f.prior_value_mean, f.prior_value_decay_1h
+FROM ev e LEFT JOIN feats f ON e.user_id = f.q_user AND e.ts = f.q_ts"""
+
+POINT_IN_TIME_USER_STATS = f"""WITH {GRID_CTE},{LOGS_CTE},
+points AS (SELECT DISTINCT msno AS p_msno, observation_date AS p_date FROM grid),
+hist AS (
+  SELECT p.p_msno, p.p_date, l.date, l.num_100,
+    max(l.date) OVER (PARTITION BY p.p_msno, p.p_date) AS last_date
+  FROM points p JOIN logs l ON l.msno = p.p_msno AND l.date < p.p_date
+),
+stats AS (
+  SELECT p_msno, p_date,
+    count(num_100) AS num_100_count, count(*) AS num_100_len,
+    count(*) FILTER (WHERE num_100 IS NULL) AS num_100_null_count,
+    count(DISTINCT num_100) + max(CASE WHEN num_100 IS NULL THEN 1 ELSE 0 END) AS num_100_n_unique,
+    min(num_100) AS num_100_min, max(num_100) AS num_100_max,
+    quantile_cont(num_100, 0.5) AS num_100_median,
+    stddev_samp(num_100) AS num_100_std, var_samp(num_100) AS num_100_var,
+    max(num_100) FILTER (WHERE date = last_date) AS num_100_last
+  FROM hist GROUP BY p_msno, p_date
+)
+SELECT g.msno, g.session_id, g.observation_date, s.num_100_count, s.num_100_len, s.num_100_null_count,
+  s.num_100_n_unique, s.num_100_min, s.num_100_max, s.num_100_median, s.num_100_std, s.num_100_var, s.num_100_last
+FROM grid g LEFT JOIN stats s ON g.msno = s.p_msno AND g.observation_date = s.p_date"""
+
+SESSION_OVERLAY = f"""WITH {ATTRIBUTED_CTE},
+users AS (SELECT msno AS u_msno, min(date) AS first_date FROM attributed GROUP BY msno HAVING count(*) >= 2),
+bins AS (
+  SELECT msno, CAST(first_date + CAST(3 * floor(date_diff('day', first_date, date) / 3) AS INTEGER) AS DATE) AS bin_start,
+    CAST(COALESCE(sum(num_unq), 0) AS BIGINT) AS num_unq_sum
+  FROM attributed JOIN users ON msno = u_msno
+  GROUP BY msno, first_date, floor(date_diff('day', first_date, date) / 3)
+)
+SELECT b.msno, b.bin_start, b.num_unq_sum, s.session_id, s.churn
+FROM bins b LEFT JOIN sessions s
+  ON b.msno = s.msno AND b.bin_start <= s.session_end_date AND b.bin_start + 2 >= s.session_start_date"""
+
+CUMULATIVE_INCIDENCE = f"""WITH {SESSIONS_CTE},
+recs AS (SELECT is_auto_renew, CAST(duration AS DOUBLE) AS t, CASE WHEN churn THEN 1 ELSE 0 END AS e FROM sessions WHERE duration > 0),
+per_time AS (
+  SELECT is_auto_renew, t, count(*) AS leaving, sum(e) AS d FROM recs GROUP BY is_auto_renew, t
+),
+risk AS (
+  SELECT *, sum(leaving) OVER (PARTITION BY is_auto_renew ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM per_time
+),
+ev AS (SELECT * FROM risk WHERE d > 0),
+surv AS (
+  SELECT *, CASE WHEN sum(CASE WHEN d = n THEN 1 ELSE 0 END) OVER w > 0 THEN 0.0
+    ELSE exp(sum(CASE WHEN d < n THEN ln(1 - d / n) ELSE 0 END) OVER w) END AS survival
+  FROM ev WINDOW w AS (PARTITION BY is_auto_renew ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+jumps AS (
+  SELECT *, COALESCE(lag(survival) OVER (PARTITION BY is_auto_renew ORDER BY t), 1.0) * d / n AS jump FROM surv
+)
+SELECT is_auto_renew, t AS time, CAST(n AS BIGINT) AS at_risk, CAST(d AS BIGINT) AS events, survival,
+  least(sum(jump) OVER (PARTITION BY is_auto_renew ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1.0) AS incidence
+FROM jumps"""
+
+REFERENCE_SQL.update(
+    {
+        "event_point_in_time_features": EVENT_POINT_IN_TIME_FEATURES,
+        "point_in_time_user_stats": POINT_IN_TIME_USER_STATS,
+        "session_overlay": SESSION_OVERLAY,
+        "cumulative_incidence": CUMULATIVE_INCIDENCE,
+    }
+)
