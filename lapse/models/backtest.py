@@ -2,7 +2,7 @@
 
 The cutoffs are the distinct observation dates just before the latest one
 (five by default): fold ``i`` trains on rows dated on or before its cutoff and
-tests on every later row.  The only values brought to the driver are the
+tests on every later row.  The only values brought to the Spark driver are the
 distinct observation dates (one per month) and fitted models.
 
 Instead of filtering the table once per fold, each row is expanded into the

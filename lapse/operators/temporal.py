@@ -116,7 +116,8 @@ def running_point_in_time(
     w = Window.partitionBy(key).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    hist = F.sum("_rows").over(upto)
+    u = u.withColumn("_hist", F.sum("_rows").over(upto))
+    hist = F.col("_hist")
     has_hist = hist > 0
 
     feats: dict[str, Column] = {}
