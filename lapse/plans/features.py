@@ -50,7 +50,7 @@ def session_features(
 
 def temporal_feature_table(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The 18 usage features of every labelled monthly observation."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date", "churn")
     logs = load_attributed_logs(spark, folder, settings, sessions)
     return session_features(grid, logs)
@@ -58,7 +58,7 @@ def temporal_feature_table(spark: SparkSession, folder: str, settings: StudySett
 
 def decayed_usage_multi_half_life(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Decayed means of full plays and distinct songs at half-lives of 1, 7 and 30 days."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date")
     logs = load_attributed_logs(spark, folder, settings, sessions)
     out = session_features(grid, logs, ("num_100", "num_unq"), ("ewm",), (1.0, 7.0, 30.0))
@@ -70,7 +70,7 @@ def decayed_usage_multi_half_life(spark: SparkSession, folder: str, settings: St
 
 def uniform_observation_features(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Usage features of uniformly sampled observations, one row per draw."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     obs = labelled_uniform(sessions, settings).select("session_id", "draw", "observation_date", "churn")
     logs = load_attributed_logs(spark, folder, settings, sessions)
     out = session_features(obs, logs, ("num_100", "num_unq"))
@@ -144,7 +144,7 @@ def temporal_list_aggregates(spark: SparkSession, folder: str, settings: StudySe
     observation yields one row per distinct earlier value (and one row of
     nulls without history).
     """
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date")
     logs = load_attributed_logs(spark, folder, settings, sessions).where(F.col("session_id").isNotNull())
     daily = logs.where(F.col("num_100").isNotNull()).groupBy("session_id", "date", "num_100").agg(
@@ -192,7 +192,7 @@ def refresh_features(
     untouched and a rerun for the same month rewrites identical rows.
     Returns the rows of the newest month as stored.
     """
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date", "churn")
     newest = grid.agg(F.max("observation_date")).first()[0]
     if newest is None:
@@ -222,7 +222,7 @@ def build_feature_table_before_newest(
     spark: SparkSession, folder: str, table: str, settings: StudySettings = DEFAULT_SETTINGS
 ) -> None:
     """Write the feature table for every observation date except the newest."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date", "churn")
     newest = grid.agg(F.max("observation_date")).first()[0]
     logs = load_attributed_logs(spark, folder, settings, sessions)

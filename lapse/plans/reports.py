@@ -57,13 +57,13 @@ def session_usage(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
 
 def session_usage_totals(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Listening totals per subscription session, sessions without logs included."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     return session_usage(sessions, load_attributed_logs(spark, folder, settings, sessions))
 
 
 def log_coverage_by_user(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per user: logs before the first session, within their session, after it ended."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     logs = attribute_logs(load_valid_logs(spark, folder), sessions, extra_columns=("session_end_date",))
     sid, d, end = F.col("session_id"), F.col("date"), F.col("session_end_date")
     return logs.groupBy("msno").agg(
@@ -119,7 +119,7 @@ def activity_histogram(spark: SparkSession, folder: str, settings: StudySettings
 
 def session_overlay(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each 3-day activity bin with every session of the user it overlaps (or nulls)."""
-    sessions = load_sessions(spark, folder, settings)
+    sessions = load_sessions(spark, folder, settings, reused=True)
     bins = activity_bins(load_attributed_logs(spark, folder, settings, sessions))
     s = sessions.select(
         F.col("msno").alias("_smsno"), "session_id", "session_start_date", "session_end_date", "churn"

@@ -60,9 +60,18 @@ def load_clean_transactions(spark: SparkSession, folder: str, settings: StudySet
     return clean_transactions(read_raw(spark, folder, "transactions"), settings).kept
 
 
-def load_sessions(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The sessions table, computed from the raw transactions."""
-    return sessionize(load_clean_transactions(spark, folder, settings), settings).select(*SESSION_TABLE_COLUMNS)
+def load_sessions(
+    spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS, reused: bool = False
+) -> DataFrame:
+    """The sessions table, computed from the raw transactions.
+
+    With ``reused=True`` the table is written once to the checkpoint folder and
+    read back, for jobs that use it in several branches (grid, attribution):
+    sessions are small next to the logs, and Spark would otherwise recompute
+    them once per branch.
+    """
+    s = sessionize(load_clean_transactions(spark, folder, settings), settings).select(*SESSION_TABLE_COLUMNS)
+    return s.checkpoint(eager=True) if reused else s
 
 
 def load_valid_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +83,7 @@ def load_attributed_logs(
     spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS, sessions: DataFrame | None = None
 ) -> DataFrame:
     """Usage logs attributed to the latest started session of their user."""
-    s = load_sessions(spark, folder, settings) if sessions is None else sessions
+    s = load_sessions(spark, folder, settings, reused=True) if sessions is None else sessions
     return attribute_logs(load_valid_logs(spark, folder), s).select(*ATTRIBUTED_LOG_COLUMNS)
 
 
