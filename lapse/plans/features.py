@@ -14,7 +14,7 @@ from lapse.operators.asof import asof_backward
 from lapse.operators.temporal import join_point_in_time, running_point_in_time
 from lapse.plans.observations import labelled_grid, labelled_uniform
 from lapse.plans.sessions import load_attributed_logs, load_sessions, load_valid_logs
-from lapse.settings import DEFAULT_SETTINGS, LOG_COUNT_COLUMNS, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, LOG_COUNT_COLUMNS, StudySettings, job_dir
 
 FEATURE_OPERATIONS = ("sum", "mean", "ewm")
 HALF_LIFE_DAYS = 3.0
@@ -232,7 +232,7 @@ def build_feature_table_before_newest(
 
 def monthly_feature_refresh(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Build the feature table up to the month before the newest, then add the newest month."""
-    table = shared_dir(spark, "features", "temporal")
+    table = job_dir(spark, "temporal_features", folder)
     build_feature_table_before_newest(spark, folder, table, settings)
     out = refresh_features(spark, folder, table, settings)
     return out.select(

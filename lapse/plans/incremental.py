@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapse.operators.sessions import clean_transactions, day_rows, day_windows, merge_day_rows, sessions_from_days
 from lapse.plans.sessions import SESSION_TABLE_COLUMNS
-from lapse.settings import DEFAULT_SETTINGS, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
 from lapse.sources.raw import read_raw
 
 
@@ -89,7 +89,5 @@ def incremental_sessions(
 
 def incremental_session_upsert(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Sessions table built by merging monthly batches of the raw payments."""
-    import hashlib
-
-    root = shared_dir(spark, "incremental_sessions", hashlib.sha1(folder.encode()).hexdigest()[:12])
+    root = job_dir(spark, "incremental_sessions", folder)
     return incremental_sessions(spark, read_raw(spark, folder, "transactions"), root, settings)

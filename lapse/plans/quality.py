@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import parse_yyyymmdd
-from lapse.settings import DEFAULT_SETTINGS, MAX_SECONDS_PER_DAY, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, MAX_SECONDS_PER_DAY, StudySettings, job_dir
 from lapse.sources.raw import RAW_SCHEMAS, RAW_TABLES, convert_raw_tables, read_raw, table_path
 
 # Reasons of the usage-log check, in the order they are tested.
@@ -94,7 +94,7 @@ def validate_user_logs(spark: SparkSession, folder: str) -> DataFrame:
     rules = log_reason_rules()
     reason = _first_reason(rules)
     quarantine = logs.withColumn("reason", reason).where(F.col("reason").isin("invalid_date", "secs_out_of_range"))
-    quarantine.write.mode("overwrite").parquet(shared_dir(spark, "quarantine", "user_logs_checks"))
+    quarantine.write.mode("overwrite").parquet(job_dir(spark, "quarantine_user_log_checks", folder))
     return _count_by_reason(logs, reason, LOG_REASONS)
 
 
@@ -159,5 +159,5 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def convert_raw_tables_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the four raw tables and store each as its own Parquet table."""
-    out = output or shared_dir(spark, "raw")
+    out = output or job_dir(spark, "raw", folder)
     return convert_raw_tables(spark, {n: table_path(folder, n) for n in RAW_TABLES}, out)

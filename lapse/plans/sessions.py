@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapse.operators.attribution import attribute_logs, parse_logs, write_user_files
 from lapse.operators.sessions import churn_flags, clean_transactions, sessionize
-from lapse.settings import DEFAULT_SETTINGS, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
 from lapse.sources.raw import read_raw
 
 SESSION_TABLE_COLUMNS = (
@@ -90,7 +90,7 @@ def load_attributed_logs(
 def clean_transactions_job(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cleaned payments; rows with a null or impossible date are written to quarantine."""
     kept, quarantined = clean_transactions(read_raw(spark, folder, "transactions"), settings)
-    quarantined.write.mode("overwrite").parquet(shared_dir(spark, "quarantine", "transactions"))
+    quarantined.write.mode("overwrite").parquet(job_dir(spark, "quarantine_transactions", folder))
     return kept
 
 
@@ -110,7 +110,7 @@ def sessionize_transactions_job(
     The sessions table is replaced on every run; the result is read back from
     what was written.
     """
-    out = output or shared_dir(spark, "sessions")
+    out = output or job_dir(spark, "sessions", folder)
     kept, quarantined = clean_transactions(read_raw(spark, folder, "transactions"), settings)
     quarantined.write.mode("overwrite").parquet(out + "_quarantine")
     sessionize(kept, settings).select(*SESSION_TABLE_COLUMNS).write.mode("overwrite").parquet(out)
@@ -131,7 +131,7 @@ def sessionize_logs_job(
     written to a quarantine dataset.  Both are replaced on every run, so a
     rerun after a stop yields the same dataset.
     """
-    out = output or shared_dir(spark, "user_logs")
+    out = output or job_dir(spark, "user_logs", folder)
     sessions = sessionize_transactions_job(spark, folder, out + "_sessions", settings)
     valid, quarantined = parse_logs(read_raw(spark, folder, "user_logs"))
     quarantined.write.mode("overwrite").parquet(out + "_quarantine")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.plans.sessions import ATTRIBUTED_LOG_COLUMNS, sessionize_transactions_job
-from lapse.settings import DEFAULT_SETTINGS, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
 from lapse.streaming import jobs
 
 
 def stream_attribute_logs(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the sessions table, then attribute the streamed usage logs to it."""
-    sessions = sessionize_transactions_job(spark, folder, shared_dir(spark, "streams", "sessions"), settings)
+    sessions = sessionize_transactions_job(spark, folder, job_dir(spark, "stream_sessions", folder), settings)
     return jobs.stream_attribute_logs(spark, folder, sessions).select(*ATTRIBUTED_LOG_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             "set spark.checkpoint.dir (or lapse.output.dir) to a folder shared by the cluster"
         )
     return "/".join([root.rstrip("/"), "lapse", *parts])
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Output folder of one job reading one source folder (runs on other inputs never collide)."""
+    return shared_dir(spark, name, hashlib.sha1(source.encode()).hexdigest()[:12])

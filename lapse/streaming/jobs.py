@@ -11,7 +11,6 @@ rows; readers take each key's row of the highest batch.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,13 @@ from lapse.operators.sessions import (
     merge_day_rows,
     sessions_from_days,
 )
-from lapse.settings import DEFAULT_SETTINGS, StudySettings, shared_dir
+from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
 from lapse.sources.raw import RAW_SCHEMAS
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and output folder of one stream job reading one source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return shared_dir(spark, "streams", name, tag)
+    return job_dir(spark, f"stream_{name}", source)
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
