@@ -605,3 +605,71 @@ REFERENCE_SQL.update(
         "cumulative_incidence": CUMULATIVE_INCIDENCE,
     }
 )
+
+BACKTEST_SUMMARY = f"""WITH folds AS ({BASELINE_BACKTEST}),
+long AS (
+  SELECT 'brier' AS metric, 0 AS ord, brier AS v FROM folds
+  UNION ALL SELECT 'roc_auc', 1, roc_auc FROM folds
+  UNION ALL SELECT 'average_precision', 2, average_precision FROM folds
+)
+SELECT metric, avg(v) AS mean, stddev_pop(v) AS std,
+  CASE WHEN avg(v) IS NOT NULL THEN printf('%.4f ± %.4f', avg(v), stddev_pop(v)) END AS summary
+FROM long GROUP BY metric, ord ORDER BY ord"""
+
+MONTHLY_FEATURE_REFRESH = f"""WITH full_table AS ({TEMPORAL_FEATURE_TABLE})
+SELECT session_id, observation_date, num_100_sum, num_100_mean, num_100_3d, num_unq_sum, num_unq_mean, num_unq_3d
+FROM full_table WHERE observation_date = (SELECT max(observation_date) FROM full_table)"""
+
+_ENCODED_NUMERIC = (
+    "session", "payment_method_id", "payment_plan_days", "plan_list_price", "actual_amount_paid",
+    "is_auto_renew", "is_cancel", "days_between_subs", "days_from_initial_start", "city", "bd", "registered_via",
+)
+
+ENCODE_TRAINING_FEATURES = f"""WITH {TRAINING_CTE},
+genders AS (
+  SELECT gender AS g, CAST(row_number() OVER (ORDER BY gender) - 1 AS DOUBLE) AS code
+  FROM (SELECT DISTINCT gender FROM training WHERE gender IS NOT NULL)
+)
+SELECT t.session_id, t.observation_date,
+  {', '.join(f'CAST(t.{c} AS DOUBLE) AS {c}' for c in _ENCODED_NUMERIC)},
+  g.code AS gender,
+  CAST(year(t.registration_init_time) AS DOUBLE) AS registration_year,
+  CAST(month(t.registration_init_time) AS DOUBLE) AS registration_month,
+  CAST(day(t.registration_init_time) AS DOUBLE) AS registration_day,
+  CAST(epoch(CAST(t.registration_init_time AS TIMESTAMP)) AS DOUBLE) AS registration_total_seconds
+FROM training t LEFT JOIN genders g ON t.gender = g.g"""
+
+TEMPORAL_LIST_AGGREGATES = f"""WITH {ATTRIBUTED_CTE},
+month_starts AS (
+  SELECT CAST(unnest(generate_series(CAST(date_trunc('month', min(session_start_date)) AS TIMESTAMP),
+                                     CAST(max(session_end_date) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS observation_date
+  FROM sessions
+),
+grid AS (
+  SELECT s.msno, s.session_id, m.observation_date
+  FROM sessions s JOIN month_starts m
+    ON m.observation_date > s.session_start_date AND m.observation_date < s.session_end_date
+  WHERE s.duration > 0
+),
+hist AS (
+  SELECT g.session_id, g.observation_date, a.num_100, count(*) AS n
+  FROM (SELECT DISTINCT session_id, observation_date FROM grid) g
+  JOIN attributed a ON a.session_id = g.session_id AND a.date < g.observation_date AND a.num_100 IS NOT NULL
+  GROUP BY g.session_id, g.observation_date, a.num_100
+),
+shares AS (
+  SELECT session_id AS h_session, observation_date AS h_date, num_100,
+    n / sum(n) OVER (PARTITION BY session_id, observation_date) AS share
+  FROM hist
+)
+SELECT g.msno, g.session_id, g.observation_date, s.num_100 AS num_100_value, s.share AS num_100_share
+FROM grid g LEFT JOIN shares s ON g.session_id = s.h_session AND g.observation_date = s.h_date"""
+
+REFERENCE_SQL.update(
+    {
+        "backtest_summary": BACKTEST_SUMMARY,
+        "monthly_feature_refresh": MONTHLY_FEATURE_REFRESH,
+        "encode_training_features": ENCODE_TRAINING_FEATURES,
+        "temporal_list_aggregates": TEMPORAL_LIST_AGGREGATES,
+    }
+)
