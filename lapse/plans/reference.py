@@ -673,3 +673,45 @@ REFERENCE_SQL.update(
         "temporal_list_aggregates": TEMPORAL_LIST_AGGREGATES,
     }
 )
+
+STREAM_USER_USAGE_TOTALS = f"""WITH {LOGS_CTE}
+SELECT msno, count(*) AS log_rows, min(date) AS first_date, max(date) AS last_date,
+  CAST(COALESCE(sum(num_100), 0) AS BIGINT) AS num_100_total, CAST(COALESCE(sum(num_unq), 0) AS BIGINT) AS num_unq_total
+FROM logs GROUP BY msno"""
+
+STREAM_LOG_DEDUP = """SELECT DISTINCT msno, date, num_25, num_50, num_75, num_985, num_100, num_unq, total_secs FROM user_logs"""
+
+STREAM_LATEST_SESSION_PER_USER = f"""WITH {SESSIONS_CTE}
+SELECT msno, count(*) AS n_sessions, arg_max(session_id, session) AS session_id,
+  arg_max(session_start_date, session) AS session_start_date, arg_max(session_end_date, session) AS session_end_date,
+  arg_max(churn, session) AS churn
+FROM sessions GROUP BY msno"""
+
+_INCIDENCE_BODY = CUMULATIVE_INCIDENCE.split("WITH ", 1)[1]
+
+CUMULATIVE_INCIDENCE_PREDICT = f"""WITH fitted AS (WITH {_INCIDENCE_BODY}), {TRAINING_CTE.lstrip()},
+times(t) AS (VALUES (30.0), (90.0), (180.0), (365.0)),
+rows_times AS (
+  SELECT tr.session_id, tr.observation_date, tr.is_auto_renew, CAST(t AS DOUBLE) AS time
+  FROM training tr, times
+)
+SELECT r.session_id, r.observation_date, r.time, COALESCE(f.incidence, 0.0) AS incidence
+FROM rows_times r ASOF LEFT JOIN fitted f
+  ON r.is_auto_renew IS NOT DISTINCT FROM f.is_auto_renew AND r.time >= f.time"""
+
+SURVIVAL_EVENT_TYPES = f"""WITH {SESSIONS_CTE}
+SELECT count(DISTINCT CASE WHEN churn THEN 1 END) AS n_event_types FROM sessions WHERE duration > 0"""
+
+INCIDENCE_TIME_GRID = f"""WITH fitted AS (WITH {_INCIDENCE_BODY})
+SELECT DISTINCT is_auto_renew, time FROM fitted"""
+
+REFERENCE_SQL.update(
+    {
+        "stream_user_usage_totals": STREAM_USER_USAGE_TOTALS,
+        "stream_log_dedup": STREAM_LOG_DEDUP,
+        "stream_latest_session_per_user": STREAM_LATEST_SESSION_PER_USER,
+        "cumulative_incidence_predict": CUMULATIVE_INCIDENCE_PREDICT,
+        "survival_event_types": SURVIVAL_EVENT_TYPES,
+        "incidence_time_grid": INCIDENCE_TIME_GRID,
+    }
+)
