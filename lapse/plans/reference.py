@@ -715,3 +715,40 @@ REFERENCE_SQL.update(
         "incidence_time_grid": INCIDENCE_TIME_GRID,
     }
 )
+
+CONVERT_RAW_TABLES = """SELECT 'transactions' AS table_name, count(*) AS row_count, CAST(9 AS BIGINT) AS column_count FROM transactions
+UNION ALL SELECT 'user_logs', count(*), 9 FROM user_logs
+UNION ALL SELECT 'members_v3', count(*), 6 FROM members_v3
+UNION ALL SELECT 'train', count(*), 2 FROM train"""
+
+_UNIFORM_HASH = _HASH.format(text="'0:' || session_id || ':' || CAST(draw AS VARCHAR)")
+
+UNIFORM_OBSERVATION_FEATURES = f"""WITH {SESSIONS_CTE},{LOGS_CTE},
+attributed AS (
+  SELECT l.*, s.session_id
+  FROM (SELECT * FROM logs WHERE msno IN (SELECT msno FROM sessions)) l
+  ASOF LEFT JOIN sessions s ON l.msno = s.msno AND l.date >= s.session_start_date
+),
+draws AS (
+  SELECT s.session_id, s.session_start_date, s.session_end_date, s.churn AS churn_session, s.duration,
+    CAST(d.i AS BIGINT) AS draw
+  FROM sessions s, range(3) d(i)
+  WHERE s.duration > 0 AND d.i <= least(floor(s.duration / 30), 3)
+),
+grid AS (
+  SELECT session_id, draw,
+    CAST(session_start_date + CAST({_UNIFORM_HASH} % duration AS INTEGER) AS DATE) AS observation_date,
+    session_end_date, churn_session
+  FROM draws
+),{_decay_sql(('num_100', 'num_unq'), {'3d': 3.0})}
+SELECT g.session_id, g.draw, g.observation_date,
+  g.churn_session AND g.session_end_date < g.observation_date + {HORIZON} AS churn,
+  f.num_100_sum, f.num_100_mean, f.num_100_3d, f.num_unq_sum, f.num_unq_mean, f.num_unq_3d
+FROM grid g LEFT JOIN feats f ON g.session_id = f.f_session_id AND g.observation_date = f.f_observation_date"""
+
+REFERENCE_SQL.update(
+    {
+        "convert_raw_tables": CONVERT_RAW_TABLES,
+        "uniform_observation_features": UNIFORM_OBSERVATION_FEATURES,
+    }
+)
