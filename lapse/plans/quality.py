@@ -8,7 +8,6 @@ large, is combined on the map side.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.dates import parse_yyyymmdd
 from lapse.settings import DEFAULT_SETTINGS, MAX_SECONDS_PER_DAY, StudySettings, job_dir
-from lapse.sources.raw import RAW_SCHEMAS, RAW_TABLES, convert_raw_tables, read_raw, table_path
+from lapse.sources.raw import RAW_TABLES, convert_raw_tables, read_raw, table_path
 
 # Reasons of the usage-log check, in the order they are tested.
 LOG_REASONS = (

@@ -9,7 +9,6 @@ under the shared folder named by :func:`lapse.settings.shared_dir`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapse.operators.attribution import attribute_logs, parse_logs, write_user_files
 from lapse.operators.sessions import churn_flags, clean_transactions, sessionize

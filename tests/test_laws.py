@@ -1,11 +1,9 @@
 """Laws of jobs whose exact output is not fixed: approximations, profiles, models."""
 
-import math
 import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lapse.compare import duckdb_rows
 from lapse.plans import profiling, reports, sessions, survival
@@ -124,3 +122,21 @@ def test_convert_raw_tables_round_trip_and_schema_check(spark, data_dir, tmp_pat
     spark.read.parquet(inputs["transactions"]).drop("is_cancel").write.parquet(str(bad))
     with pytest.raises(SchemaMismatch):
         convert_raw_tables(spark, {"transactions": str(bad)}, str(tmp_path / "raw2"))
+
+
+def test_csv_conversion_round_trip_and_bad_value(spark, data_dir, tmp_path):
+    src = pd.read_parquet(os.path.join(data_dir, "odd", "transactions.parquet"))
+    csv = tmp_path / "transactions.csv"
+    for c in src.columns:
+        if c != "msno":
+            src[c] = src[c].astype("Int64")
+    src.to_csv(csv, index=False)
+    out = convert_raw_tables(spark, {"transactions": str(csv)}, str(tmp_path / "raw"), input_format="csv")
+    assert out.first().row_count == len(src)
+    back = spark.read.parquet(str(tmp_path / "raw" / "transactions.parquet"))
+    assert back.exceptAll(spark.read.parquet(os.path.join(data_dir, "odd", "transactions.parquet"))).count() == 0
+    # A made-up row with text in a numeric column.
+    bad = tmp_path / "bad.csv"
+    bad.write_text(csv.read_text().replace("\n", "\nmade-up-user,not_a_number,30,1,1,1,0,20160101,20160201\n", 1))
+    with pytest.raises(Exception):
+        convert_raw_tables(spark, {"transactions": str(bad)}, str(tmp_path / "raw3"), input_format="csv")
