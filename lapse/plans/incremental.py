@@ -83,7 +83,8 @@ def incremental_sessions(
             _touch(spark, marker)
         previous = version
     if previous is None:
-        return spark.createDataFrame([], transactions.schema).limit(0)
+        empty = clean_transactions(transactions.limit(0), settings).kept
+        return sessions_from_days(day_windows(day_rows(empty, settings), settings), settings).select(*SESSION_TABLE_COLUMNS)
     return spark.read.parquet(previous)
 
 
