@@ -149,7 +149,7 @@ SELECT * FROM training"""
 _COUNTS = ("num_100", "num_985", "num_75", "num_50", "num_25", "num_unq")
 
 
-def _decay_sql(cols: tuple[str, ...], half_lives: dict[str, float]) -> str:
+def decay_features_sql(cols: tuple[str, ...], half_lives: dict[str, float]) -> str:
     """Per (session, observation): sums, means and decayed means over explicit history pairs."""
     day_cols = ", ".join(f"sum({c}) AS s_{c}, count({c}) AS n_{c}, min({c}) AS x_{c}" for c in cols)
     prev_cols = ", ".join(
@@ -188,7 +188,7 @@ attributed AS (
   SELECT l.*, s.session_id
   FROM (SELECT * FROM logs WHERE msno IN (SELECT msno FROM sessions)) l
   ASOF LEFT JOIN sessions s ON l.msno = s.msno AND l.date >= s.session_start_date
-),{_decay_sql(_COUNTS, {'3d': 3.0})}
+),{decay_features_sql(_COUNTS, {'3d': 3.0})}
 SELECT g.msno, g.session_id, g.observation_date, g.churn_label AS churn,
   {', '.join(f'f.{c}_sum' for c in _COUNTS)},
   {', '.join(f'f.{c}_mean' for c in _COUNTS)},
@@ -200,7 +200,7 @@ attributed AS (
   SELECT l.*, s.session_id
   FROM (SELECT * FROM logs WHERE msno IN (SELECT msno FROM sessions)) l
   ASOF LEFT JOIN sessions s ON l.msno = s.msno AND l.date >= s.session_start_date
-),{_decay_sql(('num_100', 'num_unq'), {'1d': 1.0, '7d': 7.0, '30d': 30.0})}
+),{decay_features_sql(('num_100', 'num_unq'), {'1d': 1.0, '7d': 7.0, '30d': 30.0})}
 SELECT g.msno, g.session_id, g.observation_date,
   f.num_100_1d, f.num_100_7d, f.num_100_30d, f.num_unq_1d, f.num_unq_7d, f.num_unq_30d
 FROM grid g LEFT JOIN feats f ON g.session_id = f.f_session_id AND g.observation_date = f.f_observation_date"""
@@ -740,7 +740,7 @@ grid AS (
     CAST(session_start_date + CAST({_UNIFORM_HASH} % duration AS INTEGER) AS DATE) AS observation_date,
     session_end_date, churn_session
   FROM draws
-),{_decay_sql(('num_100', 'num_unq'), {'3d': 3.0})}
+),{decay_features_sql(('num_100', 'num_unq'), {'3d': 3.0})}
 SELECT g.session_id, g.draw, g.observation_date,
   g.churn_session AND g.session_end_date < g.observation_date + {HORIZON} AS churn,
   f.num_100_sum, f.num_100_mean, f.num_100_3d, f.num_unq_sum, f.num_unq_mean, f.num_unq_3d
