@@ -357,8 +357,10 @@ OBSERVATION_DATES = f"""WITH {TRAINING_CTE}
 SELECT observation_date, count(*) AS rows, count(*) FILTER (WHERE churn) AS positives, count(DISTINCT msno) AS users
 FROM training GROUP BY observation_date"""
 
-_FOLDS_CTE = f"""{TRAINING_CTE},
-dates AS (SELECT DISTINCT observation_date AS d FROM training),
+def folds_cte(table: str = "training") -> str:
+    """CTEs ``cutoffs`` and ``folded`` over a relation with observation_date and churn."""
+    return f"""
+dates AS (SELECT DISTINCT observation_date AS d FROM {table}),
 ranked AS (SELECT d, row_number() OVER (ORDER BY d DESC) AS r FROM dates),
 cutoffs AS (
   SELECT d AS cutoff, CAST(row_number() OVER (ORDER BY d) - 1 AS BIGINT) AS fold
@@ -366,9 +368,12 @@ cutoffs AS (
 ),
 folded AS (
   SELECT c.fold, c.cutoff, t.*, t.observation_date <= c.cutoff AS is_train
-  FROM cutoffs c, training t
+  FROM cutoffs c, {table} t
 )"""
 
+
+_FOLDS_CTE = f"""{TRAINING_CTE},{folds_cte()}"""
+
 BACKTEST_FOLDS = f"""WITH {_FOLDS_CTE}
 SELECT fold, cutoff, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test,
   count(*) FILTER (WHERE is_train AND churn) AS train_positives,
@@ -376,7 +381,7 @@ SELECT fold, cutoff, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTE
 FROM folded GROUP BY fold, cutoff"""
 
 
-def _metrics_sql(scored: str, extra_select: str = "", extra_join: str = "") -> str:
+def fold_metrics_sql(scored: str, extra_select: str = "", extra_join: str = "") -> str:
     """Fold metrics from a relation ``scored(fold, score, y)``."""
     return f"""
 per_score AS (
@@ -408,7 +413,7 @@ prev AS (SELECT fold AS p_fold, avg(CAST(churn AS INTEGER)) AS train_prevalence
 scored AS (
   SELECT f.fold, p.train_prevalence AS score, CAST(f.churn AS INTEGER) AS y
   FROM folded f JOIN prev p ON f.fold = p.p_fold WHERE NOT f.is_train
-),{_metrics_sql('scored', ', p.train_prevalence', 'LEFT JOIN prev p ON s.fold = p.p_fold')}"""
+),{fold_metrics_sql('scored', ', p.train_prevalence', 'LEFT JOIN prev p ON s.fold = p.p_fold')}"""
 
 PLAN_RATE_BACKTEST = f"""WITH {_FOLDS_CTE},
 overall AS (SELECT fold AS o_fold, avg(CAST(churn AS INTEGER)) AS rate FROM folded WHERE is_train GROUP BY fold),
@@ -422,7 +427,7 @@ scored AS (
   LEFT JOIN per_plan pp ON f.fold = pp.pp_fold AND f.payment_plan_days IS NOT DISTINCT FROM pp.pp_plan
   JOIN overall o ON f.fold = o.o_fold
   WHERE NOT f.is_train
-),{_metrics_sql('scored')}"""
+),{fold_metrics_sql('scored')}"""
 
 LAST_LOG_BEFORE_OBSERVATION = f"""WITH {GRID_CTE},{LOGS_CTE},
 log_days AS (SELECT msno, date, max(num_100) AS last_num_100 FROM logs GROUP BY msno, date),
