@@ -239,3 +239,35 @@ def monthly_feature_refresh(spark: SparkSession, folder: str, settings: StudySet
         "session_id", "observation_date",
         "num_100_sum", "num_100_mean", "num_100_3d", "num_unq_sum", "num_unq_mean", "num_unq_3d",
     )
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per observation month and usage feature: rows, nulls, mean and approximate quartiles.
+
+    Shows how the 18 point-in-time features shift between the months that
+    backtest folds train and test on.  One row per (observation_date, feature).
+    """
+    table = temporal_feature_table(spark, folder, settings)
+    names = feature_names()
+    long = table.select(
+        "observation_date",
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])
+        ).alias("f"),
+    ).select("observation_date", "f.feature", "f.value")
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], 10_000)
+    return long.groupBy("observation_date", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.avg("value").alias("mean"),
+        q.alias("_q"),
+    ).select(
+        "observation_date",
+        "feature",
+        "rows",
+        "nulls",
+        "mean",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+    )

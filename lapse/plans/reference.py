@@ -757,3 +757,18 @@ REFERENCE_SQL.update(
         "uniform_observation_features": UNIFORM_OBSERVATION_FEATURES,
     }
 )
+
+SESSION_SURVIVAL_BY_PLAN = f"""WITH {SESSIONS_CTE},
+recs AS (SELECT payment_plan_days, CAST(duration AS DOUBLE) AS t, CASE WHEN churn THEN 1 ELSE 0 END AS e FROM sessions WHERE duration > 0),
+per_time AS (SELECT payment_plan_days, t, count(*) AS leaving, sum(e) AS d FROM recs GROUP BY payment_plan_days, t),
+risk AS (
+  SELECT *, sum(leaving) OVER (PARTITION BY payment_plan_days ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM per_time
+),
+ev AS (SELECT * FROM risk WHERE d > 0)
+SELECT payment_plan_days, t AS time, CAST(n AS BIGINT) AS at_risk, CAST(d AS BIGINT) AS events,
+  CASE WHEN sum(CASE WHEN d = n THEN 1 ELSE 0 END) OVER w > 0 THEN 0.0
+    ELSE exp(sum(CASE WHEN d < n THEN ln(1 - d / n) ELSE 0 END) OVER w) END AS survival
+FROM ev WINDOW w AS (PARTITION BY payment_plan_days ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+REFERENCE_SQL["session_survival_by_plan"] = SESSION_SURVIVAL_BY_PLAN

@@ -125,3 +125,20 @@ def survival_event_types(spark: SparkSession, folder: str, settings: StudySettin
 def incidence_time_grid(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct event times of the fitted cumulative-incidence table, per auto-renewal stratum."""
     return time_grid(aalen_johansen(survival_records(load_sessions(spark, folder, settings))))
+
+
+def session_survival_by_plan(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Kaplan-Meier survival of positive-length sessions by plan length of the first payment.
+
+    With one event type (churn) the Aalen-Johansen survival is the
+    Kaplan-Meier estimate; one row per plan length and churn time.
+    """
+    s = load_sessions(spark, folder, settings).where(F.col("duration") > 0)
+    records = s.select(
+        "payment_plan_days",
+        F.col("churn").cast("int").alias("event"),
+        F.col("duration").cast("double").alias("duration"),
+    )
+    return aalen_johansen(records, ["payment_plan_days"]).select(
+        "payment_plan_days", "time", "at_risk", "events", "survival"
+    )

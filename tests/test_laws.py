@@ -140,3 +140,17 @@ def test_csv_conversion_round_trip_and_bad_value(spark, data_dir, tmp_path):
     bad.write_text(csv.read_text().replace("\n", "\nmade-up-user,not_a_number,30,1,1,1,0,20160101,20160201\n", 1))
     with pytest.raises(Exception):
         convert_raw_tables(spark, {"transactions": str(bad)}, str(tmp_path / "raw3"), input_format="csv")
+
+
+def test_feature_drift_covers_every_feature_and_row(spark, data_dir):
+    from lapse.plans import features, observations
+
+    folder = os.path.join(data_dir, "sf0.001")
+    drift = features.feature_drift_by_month(spark, folder).collect()
+    per_date = observations.observation_dates(spark, folder).collect()
+    rows = {r.observation_date: r.rows for r in per_date}
+    assert len(drift) == 18 * len(rows)
+    for r in drift:
+        assert r.rows == rows[r.observation_date] and 0 <= r.nulls <= r.rows
+        if r.median is not None:
+            assert r.q1 <= r.median <= r.q3
