@@ -125,19 +125,25 @@ def words(block: Block, kinds: np.ndarray = NON_SPACE) -> Spans:
     return Spans(starts, ends + 1 - starts, np.searchsorted(starts, block.bounds))
 
 
-def pieces(block: Block) -> Spans:
-    """Cut every text before each run of white space: a piece is white space, then a word.
+def pieces(block: Block, kinds: np.ndarray = NON_SPACE) -> Spans:
+    """Cut every text into pieces that together cover all bytes: white space, if any, then a word.
 
-    White space at the end of a text is a piece of its own.  Together the
-    pieces cover all bytes.
+    White space at the end of a text is a piece of its own.  After a character
+    beyond ASCII, which may itself be white space, a piece only begins at a
+    single blank before an ASCII character.
     """
-    inside = NON_SPACE[block.data] != 0
-    begins = ~inside
-    begins[1:] &= inside[:-1]
-    cuts = block.bounds[block.bounds < len(inside)]
-    begins[cuts] = True
+    data = block.data
+    inside = kinds[data]
+    begins = np.zeros(len(data), bool)
+    if len(data):
+        space = inside == 0
+        begins[1:] = ~space[:-1] & ((inside[1:] & inside[:-1]) == 0)
+        wide = np.flatnonzero(begins[1:] & space[1:] & (data[:-1] > 127)) + 1
+        after = np.minimum(wide + 1, len(data) - 1)
+        begins[wide] = (data[wide] == 32) & (data[after] < 128) & ~space[after]
+        begins[block.bounds[block.bounds < len(data)]] = True
     starts = np.flatnonzero(begins)
-    return Spans(starts, np.diff(starts, append=len(inside)), np.searchsorted(starts, block.bounds))
+    return Spans(starts, np.diff(starts, append=len(data)), np.searchsorted(starts, block.bounds))
 
 
 def hashes(block: Block, spans: Spans, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
