@@ -153,7 +153,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             table = pa.table({"doc_id": documents["doc_id"], "start": starts, "n_tokens": lengths, "ids_crc32": sums})
             yield from table.to_batches(max_chunksize=50_000)
 
-    spread = files.select("ids_file", "documents_file", "start").repartition("ids_file")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("ids_file", "documents_file", "start").repartition(tasks, "ids_file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
