@@ -179,16 +179,8 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, simi
     return found.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(
-    documents: DataFrame, similarity: float = SIMILARITY, weighted: bool = False, bands: int = BANDS, rows: int = ROWS
-) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document: near duplicates share a class.
-
-    Documents are linked if the Jaccard similarity of their five-word shingles
-    is at least ``similarity`` (with ``weighted``, shingles count as often as
-    they occur); a class is whatever links connect, named by its smallest
-    ``doc_id``.  Equal texts always share a class, empty and null ones too.
-    One row is returned per row of the input.
+def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    """All documents as ``doc_id`` and ``node``, and for each node the ``doc_id`` and ``node`` that its class keeps.
 
     In a bucket of candidates, all are first compared with one of them.  What
     that leaves unconnected is compared in passes with ever more members, until
@@ -236,9 +228,41 @@ def near_duplicates(
     else:
         nodes = nodes.withColumn("component", F.col("node"))
     nodes = nodes.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
-    classes = nodes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    classes = nodes.join(classes, "component").select("node", "class_id")
-    return signed.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("node").alias("kept_node")))
+    kept = nodes.groupBy("component").agg(first.alias("kept")).select("component", "kept.kept_id", "kept.kept_node")
+    return signed.select("doc_id", "node"), nodes.join(kept, "component").select("node", "kept_id", "kept_node")
+
+
+def near_duplicates(
+    documents: DataFrame, similarity: float = SIMILARITY, weighted: bool = False, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every document: near duplicates share a class.
+
+    Documents are linked if the Jaccard similarity of their five-word shingles
+    is at least ``similarity`` (with ``weighted``, shingles count as often as
+    they occur); a class is whatever links connect, named by its smallest
+    ``doc_id``.  Equal texts always share a class, empty and null ones too.
+    One row is returned per row of the input.
+    """
+    found, classes = text_classes(documents, similarity, weighted, bands, rows)
+    return found.join(classes, "node").select("doc_id", F.col("kept_id").alias("class_id"))
+
+
+def keep_distinct(
+    documents: DataFrame, similarity: float = SIMILARITY, weighted: bool = False, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
+    """One document of each class of near duplicates, with all its columns.
+
+    The one with the class's smallest ``doc_id`` stays; documents without an id
+    only stay if their class has no other.
+    """
+    _, classes = text_classes(documents, similarity, weighted, bands, rows)
+    kept = classes.select("kept_id", "kept_node").distinct()
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    packed = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    found = documents.select(packed.alias("row"), F.col("doc_id").cast("long").alias("id"), text.alias("node"))
+    found = found.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("node") == F.col("kept_node")))
+    return found.dropDuplicates(["id", "node"]).select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 4096
 SPACE = b" \t\n\v\f\r"
 SHINGLE_WORDS = 5
 
@@ -82,7 +83,7 @@ class Block:
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts in blocks of about ``size`` bytes; null counts as empty."""
+    """The texts in blocks of about ``size`` bytes and at most BLOCK_TEXTS texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -95,7 +96,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(n, max(first + 1, last))
+        last = min(n, first + BLOCK_TEXTS, max(first + 1, last))
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
