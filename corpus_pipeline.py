@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import near_duplicates, packing, quality, toxicity
+from lapse.llm import near_duplicates, packing, text_quality, toxicity
 from lapse.llm.storage import keep, read_table
 from lapse.llm.token_memo import tokenizer_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return quality.keep_quality(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
+    return text_quality.keep_quality(docs, text_quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

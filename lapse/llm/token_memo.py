@@ -58,11 +58,11 @@ class TokenMemo:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another, and where each text's begin (one more entry than texts)."""
+    def locate(self, block: Block) -> tuple[np.ndarray, np.ndarray, Spans]:
+        """Ids of all pieces one after another, where each piece's begin and the last one's end, and the pieces."""
         spans = self.split(block)
         if not len(spans.starts):
-            return np.zeros(0, np.uint16), np.zeros(block.size + 1, np.int64)
+            return np.zeros(0, np.uint16), np.zeros(1, np.int64), spans
         codes, distinct = pd.factorize(hashes(block, spans, self.codes))
         if len(self.keys) + len(distinct) > self.entries:
             self.clear()
@@ -72,8 +72,8 @@ class TokenMemo:
         if len(new):
             first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[new]
             data = block.data.tobytes()
-            texts = [data[a : a + n].decode("utf-8", "replace") for a, n in zip(spans.starts[first].tolist(), spans.lengths[first].tolist())]
-            self._learn(distinct[new], texts)
+            ranges = zip(spans.starts[first].tolist(), spans.lengths[first].tolist())
+            self._learn(distinct[new], [data[a : a + n].decode("utf-8", "replace") for a, n in ranges])
             places = np.searchsorted(self.keys, distinct)
         slots = self.slots[places][codes]
         starts = self.starts[slots]
@@ -81,7 +81,12 @@ class TokenMemo:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.repeat(starts - ends[:-1], lengths)
         at += np.arange(ends[-1])
-        return self.ids[at], ends[spans.of]
+        return self.ids[at], ends, spans
+
+    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's begin (one more entry than texts)."""
+        ids, ends, spans = self.locate(block)
+        return ids, ends[spans.of]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
