@@ -12,31 +12,18 @@ changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators.sessions import clean_transactions, day_rows, day_windows, merge_day_rows, sessions_from_days
 from lapse.plans.sessions import SESSION_TABLE_COLUMNS
 from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
+from lapse.sources.paths import exists, touch
 from lapse.sources.raw import read_raw
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def merge_batch(
     spark: SparkSession,
     raw_batch: DataFrame,
@@ -68,19 +55,25 @@ def incremental_sessions(
     root: str,
     settings: StudySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Merge monthly batches (``transaction_date div 100``) in order; return the final table."""
-    batches = sorted(
-        r[0] for r in transactions.select((F.col("transaction_date") / 100).cast("bigint").alias("b")).distinct().collect()
-        if r[0] is not None
-    )
-    previous = None
-    for b in batches:
-        version = f"{root}/versions/batch={b}"
-        marker = f"{root}/committed/{b}"
-        if not _exists(spark, marker):
-            raw = transactions.where((F.col("transaction_date") / 100).cast("bigint") == b)
+    """Merge monthly batches (``transaction_date div 100``) in order; return the final table.
+
+    A batch's marker names its number of rows and a sum of their hashes.  A month
+    that has changed since it was merged, or whose earlier months have, is merged
+    again.
+    """
+    month = F.col("transaction_date") - F.pmod("transaction_date", F.lit(100))
+    hashes = F.sum(F.xxhash64(*transactions.columns).cast("decimal(38,0)"))
+    batches = transactions.where("transaction_date IS NOT NULL").groupBy(month.alias("first"))
+    batches = batches.agg(F.count("*").alias("rows"), hashes.alias("sum")).orderBy("first").collect()
+    previous, earlier = None, ""
+    for batch in batches:
+        b = batch["first"] // 100
+        earlier = hashlib.sha1(f"{earlier}/{b}/{batch['rows']}/{batch['sum']}".encode()).hexdigest()
+        version, marker = f"{root}/versions/batch={b}", f"{root}/committed/{b}-{earlier}"
+        if not exists(spark, marker):
+            raw = transactions.where(F.col("transaction_date").between(batch["first"], batch["first"] + 99))
             version = merge_batch(spark, raw, b, root, previous, settings)
-            _touch(spark, marker)
+            touch(spark, marker)
         previous = version
     if previous is None:
         empty = clean_transactions(transactions.limit(0), settings).kept

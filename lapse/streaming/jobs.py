@@ -6,11 +6,13 @@ resumes after the last committed micro-batch.  Outputs are written per
 micro-batch into ``batch_id=N`` folders and each batch replaces its own
 folder, so a batch that is re-run after a failure never duplicates rows.
 Tables that are upserted (one current row per key) keep every batch's changed
-rows; readers take each key's row of the highest batch.
+rows; at the end of a run each key's row of the highest batch is published as a
+table of its own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,8 @@ from lapse.operators.sessions import (
     sessions_from_days,
 )
 from lapse.settings import DEFAULT_SETTINGS, StudySettings, job_dir
-from lapse.sources.raw import RAW_SCHEMAS
+from lapse.sources.paths import exists
+from lapse.sources.raw import RAW_SCHEMAS, table_path
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -33,14 +36,16 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return job_dir(spark, f"stream_{name}", source)
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one raw table (``<table>*.parquet``) in a folder."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream one raw table, stored as a single Parquet file or as a folder of part files.
+
+    ``files_per_batch`` limits the new files of a micro-batch; by default Spark decides.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark only streams a single file when its path is a pattern.
+    return reader.parquet(f"{table_path(folder, table)[:-1]}[t]")
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -65,18 +70,21 @@ def latest_per_key(table: DataFrame, key: str) -> DataFrame:
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+def publish_latest(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    """Write and return the table of current rows, one per key, from all batches under ``root``."""
+    out = f"{root}/output"
+    if not exists(spark, out):
         return spark.createDataFrame([], schema)
+    path = f"{root}/current/{uuid.uuid4().hex}"
+    latest_per_key(spark.read.schema(f"{schema}, batch_id int").parquet(out), key).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_attribute_logs(
     spark: SparkSession,
     folder: str,
     sessions: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Attribute streamed usage logs to the (fixed) sessions table; return all rows so far.
 
@@ -96,7 +104,7 @@ def stream_attribute_logs(
     return spark.read.parquet(out).drop("batch_id")
 
 
-def stream_user_usage_totals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def stream_user_usage_totals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Running per-user totals of streamed logs, upserted per micro-batch.
 
     The per-user state lives in Spark's state store (a streaming grouped
@@ -127,14 +135,11 @@ def stream_user_usage_totals(spark: SparkSession, folder: str, files_per_batch:
 
     _run(totals, f"{root}/checkpoint", handle, mode="update")
     q.awaitTermination()
-    current = latest_per_key(
-        _read_or_empty(
-            spark,
-            out,
-            "msno string, log_rows bigint, first_date date, last_date date, "
-            "num_100_total bigint, num_unq_total bigint, batch_id int",
-        ),
+    current = publish_latest(
+        spark,
+        root,
         "msno",
+        "msno string, log_rows bigint, first_date date, last_date date, num_100_total bigint, num_unq_total bigint",
     )
     return current.select(
         "msno",
@@ -146,7 +151,7 @@ def stream_user_usage_totals(spark: SparkSession, folder: str, files_per_batch:
     )
 
 
-def stream_log_dedup(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def stream_log_dedup(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Pass each distinct raw log row once, whenever its copies arrive.
 
     Copies are found by the streaming de-duplication operator keyed on all
@@ -191,7 +196,7 @@ def stream_latest_session_per_user(
     spark: SparkSession,
     folder: str,
     settings: StudySettings = DEFAULT_SETTINGS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's current session up to date as payments stream in, in any order.
 
@@ -215,5 +220,4 @@ def stream_latest_session_per_user(
         latest_sessions(sessions).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
     _run(read_table_stream(spark, folder, "transactions", files_per_batch), f"{root}/checkpoint", handle)
-    table = _read_or_empty(spark, out, LATEST_SESSION_SCHEMA + ", batch_id int")
-    return latest_per_key(table, "msno").select(*[c.split()[0] for c in LATEST_SESSION_SCHEMA.split(", ")])
+    return publish_latest(spark, root, "msno", LATEST_SESSION_SCHEMA)

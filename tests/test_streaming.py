@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapse.operators.attribution import parse_logs
-from lapse.plans.sessions import load_sessions
+from lapse.plans import streams
+from lapse.plans.incremental import incremental_sessions
+from lapse.plans.sessions import load_sessions, sessionize_logs_job
 from lapse.sources.raw import read_raw
 from lapse.streaming import jobs
 
@@ -19,8 +21,9 @@ def _split(data_dir, table, parts, folder):
     # Reverse the row order so late and early rows arrive in unusual batches.
     t = t.take(list(range(n - 1, -1, -1)))
     step = -(-n // parts)
+    os.mkdir(os.path.join(folder, f"{table}.parquet"))
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(folder, f"{table}_{i:02d}.parquet"))
+        pq.write_table(t.slice(i * step, step), os.path.join(folder, f"{table}.parquet", f"part-{i:02d}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,7 @@ def _rows(df):
 
 
 def test_user_totals_equal_batch_aggregate(spark, split_folder, data_dir):
-    got = jobs.stream_user_usage_totals(spark, split_folder)
+    got = jobs.stream_user_usage_totals(spark, split_folder, files_per_batch=1)
     logs = parse_logs(read_raw(spark, os.path.join(data_dir, "odd"), "user_logs")).valid
     want = logs.groupBy("msno").agg(
         F.count(F.lit(1)).alias("log_rows"),
@@ -51,14 +54,37 @@ def test_user_totals_equal_batch_aggregate(spark, split_folder, data_dir):
 
 
 def test_dedup_passes_each_distinct_row_once(spark, split_folder, data_dir):
-    got = jobs.stream_log_dedup(spark, split_folder)
+    got = jobs.stream_log_dedup(spark, split_folder, files_per_batch=2)
     raw = read_raw(spark, os.path.join(data_dir, "odd"), "user_logs")
     assert got.count() == raw.distinct().count()
     assert _rows(got) == _rows(raw.distinct())
 
 
 def test_latest_session_equals_batch_sessions(spark, split_folder, data_dir):
-    got = jobs.stream_latest_session_per_user(spark, split_folder)
+    got = jobs.stream_latest_session_per_user(spark, split_folder, files_per_batch=1)
     s = load_sessions(spark, os.path.join(data_dir, "odd"))
     want = jobs.latest_sessions(s)
     assert _rows(got) == _rows(want)
+
+
+def test_attributed_logs_of_a_folder_table_equal_the_batch_job(spark, split_folder, data_dir):
+    got = streams.stream_attribute_logs(spark, split_folder)
+    want = sessionize_logs_job(spark, os.path.join(data_dir, "odd"))
+    assert got.count() > 0
+    assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_single_files_stream_too(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    assert jobs.stream_log_dedup(spark, folder).count() == read_raw(spark, folder, "user_logs").distinct().count()
+
+
+def test_late_payments_of_a_merged_month_reach_the_sessions(spark, data_dir):
+    payments = read_raw(spark, os.path.join(data_dir, "odd"), "transactions")
+    late = payments.where("msno IS NOT NULL").limit(1).withColumn("msno", F.lit("a late user"))
+    late = late.withColumns({"transaction_date": F.lit(20160110), "membership_expire_date": F.lit(20160210)})
+    root = tempfile.mkdtemp(prefix="lapse-incremental-")
+    before = incremental_sessions(spark, payments, root).count()
+    after = incremental_sessions(spark, payments.unionByName(late), root)
+    assert after.where("msno = 'a late user'").count() == 1
+    assert after.count() == before + 1
