@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapse.models import gbt
 from lapse.models.backtest import baseline_backtest
@@ -56,3 +57,35 @@ def test_latest_scores_and_search_ranges(planted):
     assert len(scored) == 250 and all(0.0 <= r.churn_probability <= 1.0 for r in scored)
     for s in gbt.draw_search_settings(10, seed=0):
         assert 1e-3 <= s.step_size <= 0.1 and s.max_depth in (4, 5, 6) and 30 <= s.max_iter <= 199
+
+
+def test_search_runs_every_trial(planted):
+    rows = gbt.random_search(planted, ["f_signal", "f_noise"], trials=3).collect()
+    assert [r.trial for r in rows] == [0, 1, 2]
+    assert all(0 <= r.mean_brier <= 1 and r.mean_roc_auc > 0.8 for r in rows)
+
+
+def test_any_column_can_be_a_feature(planted):
+    table = planted.withColumns(
+        {
+            "kind": F.when(F.col("f_signal") > 0.7, "risky").when(F.col("f_signal") > 0.2, "calm"),
+            "since": F.date_add(F.lit("2015-01-01"), (F.col("f_noise") * 100).cast("int")),
+            "nothing": F.lit(None).cast("double"),
+            "constant": F.lit(1.0),
+        }
+    )
+    features = ["kind", "since", "nothing", "constant"]
+    folds, _ = gbt.gbt_backtest(table, features, SETTINGS)
+    assert all(r.roc_auc > 0.8 for r in folds.collect())
+    imps = gbt.permutation_importance(table, features, SETTINGS, max_rows=300, repeats=2).collect()
+    assert all(r.importance == 0 for r in imps if r.feature in ("nothing", "constant"))
+
+
+def test_registration_seconds_do_not_depend_on_the_time_zone(spark):
+    table = spark.sql("SELECT 's' session_id, DATE'2016-01-01' observation_date, 'male' gender, DATE'1970-01-03' registration_init_time")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+    try:
+        assert gbt.encode_features(table, []).first().registration_total_seconds == 172800
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
