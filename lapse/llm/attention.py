@@ -15,7 +15,7 @@ STRIDE = 16
 WINDOW = 2 * STRIDE
 FEATURES, HIDDEN, CLASSES = 16, 24, 48
 STEPS, BATCH_WINDOWS = 200, 800
-CONTEXTS = 1024
+CONTEXTS = 512
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -27,22 +27,21 @@ def softmax(x: np.ndarray) -> np.ndarray:
 def describe(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and class of each of ``size`` ids, from the ids before and after it in a sample."""
     rng = np.random.Generator(np.random.PCG64(11))
-    uses = np.bincount(ids, minlength=size)
+    seen, ids, uses = np.unique(ids, return_inverse=True, return_counts=True)
     common = np.argsort(-uses, kind="stable")[:CONTEXTS]
-    place = np.full(size, -1)
+    place = np.full(len(seen), -1)
     place[common] = np.arange(len(common))
-    table = np.zeros((size, 2 * CONTEXTS), np.float32)
+    table = np.zeros((len(seen), 2 * CONTEXTS), np.float32)
     for shift, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
         known = place[other] >= 0
-        at = own[known].astype(np.int64) * CONTEXTS + place[other[known]]
-        table[:, shift * CONTEXTS : (shift + 1) * CONTEXTS] = np.bincount(at, minlength=size * CONTEXTS).reshape(size, CONTEXTS)
-    seen = np.flatnonzero(uses)
-    near = np.sqrt(table[seen] / np.maximum(table[seen].sum(axis=1, keepdims=True), 1))
+        cells, n = np.unique(own[known] * CONTEXTS + place[other[known]], return_counts=True)
+        table[cells // CONTEXTS, cells % CONTEXTS + shift * CONTEXTS] = n
+    near = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
     near -= near.mean(axis=0)
-    weight = np.sqrt(uses[seen])[:, None].astype(np.float32)
+    weight = np.sqrt(uses)[:, None].astype(np.float32)
     _, axes = np.linalg.eigh((near * weight).T @ (near * weight))
     points = near @ axes[:, ::-1][:, :FEATURES]
-    chosen = rng.choice(len(seen), min(CLASSES, len(seen)), replace=False, p=uses[seen] ** 0.75 / (uses[seen] ** 0.75).sum())
+    chosen = rng.choice(len(seen), min(CLASSES, len(seen)), replace=False, p=uses**0.75 / (uses**0.75).sum())
     centres = points[chosen]
     for _ in range(15):
         nearest = ((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)).argmin(axis=1)

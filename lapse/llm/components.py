@@ -15,15 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     label of its label, so chains shrink by half.  A node with very many links
     sends one label per task, because minima are taken before rows move.
     """
-    links = keep(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = keep(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    links = keep(links.select("a", "b").union(links.select("b", "a")), "links")
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
+    labels = keep(labels.select("node", F.least("node", "b").alias("component")), "labels")
     while True:
-        seen = links.join(labels, links["b"] == labels["node"]).select(F.col("a").alias("node"), "component")
-        best = seen.union(labels).groupBy("node").agg(F.min("component").alias("component"))
-        up = labels.select(F.col("node").alias("component"), F.col("component").alias("above"))
-        better = best.join(up, "component", "left").select("node", F.least("component", "above").alias("component"))
-        better = keep(better, "labels")
-        old = labels.select("node", F.col("component").alias("old"))
-        if better.join(old, "node").where("component != old").isEmpty():
-            return better
-        labels = better
+        near = links.join(labels.toDF("b", "low"), "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("low"))
+        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "low").alias("mid"))
+        above = labels.select(F.col("node").alias("mid"), F.col("component").alias("top"))
+        better = keep(lower.join(above, "mid").select("node", "old", F.least("mid", "top").alias("component")), "labels")
+        labels = better.select("node", "component")
+        if better.where("component != old").isEmpty():
+            return labels

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
@@ -31,7 +31,10 @@ BANDS, ROWS = 25, 5
 #: Standard errors by which a signature may underrate a pair that is then still compared exactly.
 MARGIN = 5
 #: Growth of the number of texts per bucket that are compared with all others, from pass to pass.
-CENTRES = 16
+CENTRES = 256
+
+#: Coordinates whose last bits are compared inside joins, in two numbers.
+BITS = 126
 
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
 
@@ -102,6 +105,9 @@ def weighted_shingles(texts: pa.Array, weighted: bool) -> Iterator[tuple[int, np
 def signatures(documents: DataFrame, weighted: bool = False, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text), ``buckets`` (one per band) and ``sketch`` (a byte per coordinate).
 
+    ``bits`` and ``more_bits`` hold the last bit of each coordinate, ``weight`` the
+    weight of all shingles.
+
     Null texts count as empty; a text without words has no buckets.
     """
 
@@ -115,17 +121,22 @@ def signatures(documents: DataFrame, weighted: bool = False, bands: int = BANDS,
                     buckets = mix(buckets ^ names[:, j::rows])
                 some = np.diff(bounds) > 0
                 at = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
+                last = (names[:, :BITS] & 1).astype(np.int64)
+                bits = [(part << np.arange(part.shape[1])).sum(axis=1) for part in (last[:, : BITS // 2], last[:, BITS // 2 :])]
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").slice(first, n),
                         batch.column("node").slice(first, n),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(buckets[some].ravel().view(np.int64))),
                         pa.array([row.tobytes() for row in names.astype(np.uint8)], pa.binary()),
+                        *map(pa.array, bits),
+                        pa.array(np.diff(np.concatenate([[0], np.cumsum(weights)])[bounds])),
                     ],
-                    names=["doc_id", "node", "buckets", "sketch"],
+                    names=["doc_id", "node", "buckets", "sketch", "bits", "more_bits", "weight"],
                 )
 
-    return texts_by_node(documents).mapInArrow(run, "doc_id long, node long, buckets array<long>, sketch binary")
+    schema = "doc_id long, node long, buckets array<long>, sketch binary, bits long, more_bits long, weight long"
+    return texts_by_node(documents).mapInArrow(run, schema)
 
 
 def texts_by_node(documents: DataFrame) -> DataFrame:
@@ -133,19 +144,29 @@ def texts_by_node(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
 
 
-def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose signatures do not rule out the similarity."""
+def near_in_weight(one: str, other: str, similarity: float) -> Column:
+    """Whether sets of these weights can be so similar at all."""
+    return F.least(one, other) >= similarity * F.greatest(one, other)
+
+
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float, rows: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose weights and signatures do not rule out the similarity.
+
+    The pairs agree in one band of ``rows`` coordinates, which says nothing about the others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("one", "other"))
-                alike = (one == other).mean(axis=1)
-                error = math.sqrt(similarity * (1 - similarity) / one.shape[1])
+                free = max(1, one.shape[1] - rows)
+                alike = ((one == other).sum(axis=1) - rows) / free
+                error = math.sqrt(similarity * (1 - similarity) / free)
                 yield batch.select(["a", "b"]).filter(pa.array(alike >= similarity - MARGIN * error))
 
-    sketches = nodes.select("node", "sketch")
-    found = pairs.join(sketches.toDF("a", "one"), "a").join(sketches.toDF("b", "other"), "b")
+    sketches = nodes.select("node", "sketch", "weight")
+    found = pairs.join(sketches.toDF("a", "one", "v"), "a").join(sketches.toDF("b", "other", "w"), "b")
+    found = found.where(near_in_weight("v", "w", similarity))
     return found.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
@@ -182,25 +203,36 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, simi
 def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
     """All documents as ``doc_id`` and ``node``, and for each node the ``doc_id`` and ``node`` that its class keeps.
 
-    In a bucket of candidates, all are first compared with one of them.  What
+    In a bucket of candidates, all are first compared with the one that shares
+    the most buckets with others.  What
     that leaves unconnected is compared in passes with ever more members, until
     every two members are connected or were compared; members of one class are
     never compared again.  So a large group of copies costs one comparison each,
     and no link is lost.
     """
     signed = keep(signatures(documents, weighted, bands, rows), "signatures")
-    nodes = signed.groupBy("node").agg(F.min(F.struct("doc_id", "buckets", "sketch")).alias("first")).select("node", "first.*")
+    nodes = signed.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "buckets", "sketch", "bits", "more_bits", "weight")).alias("first")).select("node", "first.*")
     nodes = keep(nodes, "nodes")
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     draw = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 40)) / float(1 << 40)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct(draw, "node"))["node"].alias("centre"))
-    members = keep(members.join(sizes.where("size > 1"), "bucket").withColumn("place", draw * F.col("size")), "members")
+    members = keep(members.join(sizes, "bucket").withColumn("place", draw * F.col("size")), "members")
+    # Whoever shares the most is likely the text that others were copied from.
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    centres = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"))
+
+    # Last bits differ in half of the coordinates that differ.
+    size = min(BITS, bands * rows)
+    chance = (1 - similarity) / 2
+    most = size * chance + MARGIN * math.sqrt(size * chance * (1 - chance))
+    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("x"))) + F.bit_count(F.col("more_bits").bitwiseXOR(F.col("y"))) <= most
+    alike &= near_in_weight("weight", "w", similarity)
 
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    pairs = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    pairs = members.join(centres, "bucket").where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
     links, labels, reach = None, None, 1
     while True:
-        likely = keep(likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity), "pairs")
+        likely = keep(likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity, rows), "pairs")
         if not likely.isEmpty():
             new = keep(similar_pairs(likely, nodes, documents, similarity, weighted), "new-links")
             links = new if links is None else links.union(new)
@@ -213,14 +245,15 @@ def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands:
         unsettled = labelled.join(mixed.where("groups > 1"), "bucket").where(F.col("size") > reach)
         if unsettled.isEmpty():
             break
-        unsettled = keep(unsettled, "members")
-        centres = unsettled.where((F.col("place") < reach * CENTRES)).select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main")
+        unsettled = keep(unsettled.join(nodes.select("node", "bits", "more_bits", "weight"), "node"), "members")
+        centres = unsettled.where(F.col("place") < reach * CENTRES).select(
+            "bucket", F.col("node").alias("a"), F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"),
+            F.col("bits").alias("x"), F.col("more_bits").alias("y"), F.col("weight").alias("w"),
         )
-        small = unsettled.where("component != main").select("bucket", F.col("node").alias("b"), "component")
-        large = unsettled.where("component = main").select("bucket", F.col("node").alias("b"), "component")
-        pairs = small.join(centres, "bucket").where("component != other").select("a", "b")
-        pairs = pairs.union(large.join(centres.where("not in_main"), "bucket").select("a", "b"))
+        small = unsettled.where("component != main").select("bucket", F.col("node").alias("b"), "component", "bits", "more_bits", "weight")
+        large = unsettled.where("component = main").select("bucket", F.col("node").alias("b"), "component", "bits", "more_bits", "weight")
+        pairs = small.join(centres, "bucket").where(alike & F.expr("component != other")).select("a", "b")
+        pairs = pairs.union(large.join(centres.where("not in_main"), "bucket").where(alike).select("a", "b"))
         reach *= CENTRES
 
     if labels is not None:
