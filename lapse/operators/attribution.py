@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import parse_yyyymmdd
-from lapse.operators.asof import asof_backward
 
 
 class ParsedLogs(NamedTuple):
@@ -47,20 +46,16 @@ def attribute_logs(
     ``logs`` has ``date_column`` as DATE.  One output row per log row of a
     user with at least one session, copies included.  ``extra_columns`` of
     the matched session (e.g. ``session_end_date``) are carried along.
+
+    Sessions of a user start more than a month apart, so each user's fit into
+    one short array.  The logs are shuffled once, to meet it.
     """
-    right = sessions.select(user, "session_id", "session_start_date", *extra_columns)
-    out = asof_backward(
-        logs,
-        right,
-        by=user,
-        left_time=date_column,
-        right_time="session_start_date",
-        payload=["session_id", *extra_columns],
-        tie_columns=["session_id"],
-        bucket="month",
-        keep_unmatched_keys=False,
-    )
-    return out.select(
+    session = F.struct("session_start_date", "session_id", *extra_columns)
+    known = sessions.where(F.col("session_start_date").isNotNull()).groupBy(F.col(user).alias("_user"))
+    known = known.agg(F.collect_list(session).alias("_sessions"))
+    started = F.filter("_sessions", lambda s: s["session_start_date"] <= F.col(date_column))
+    found = logs.join(known, F.col(user) == F.col("_user")).withColumn("_match", F.array_max(started))
+    return found.select(
         *logs.columns,
         F.col("_match.session_id").alias("session_id"),
         F.col("_match.session_start_date").alias("session_start_date"),

@@ -80,16 +80,20 @@ def uniform_observation_features(spark: SparkSession, folder: str, settings: Stu
     )
 
 
-def user_history_stats(observations: DataFrame, logs: DataFrame, column: str = "num_100") -> DataFrame:
+def user_history_stats(observations: DataFrame, logs: DataFrame, column: str = "num_100", monthly: bool = False) -> DataFrame:
     """Named statistics of a user's whole log history before each observation.
 
     Logs are first reduced to one row per (user, day, value) with its number
     of copies, so the join carries at most one row per distinct value and day.
+    With ``monthly``, for observations that all fall on the first of a month,
+    it is one row per distinct value and month.
     """
-    daily = logs.groupBy("msno", "date", F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_f"))
+    period = F.trunc("date", "month") if monthly else F.col("date")
+    daily = logs.groupBy("msno", period.alias("_period"), F.col(column).alias("_v"))
+    daily = daily.agg(F.count(F.lit(1)).alias("_f"), F.max("date").alias("_last"))
     v, f = F.col("_v"), F.col("_f")
     n = F.sum(F.when(v.isNotNull(), f))
-    s1 = F.sum(v * f)
+    s1 = F.sum(v.cast("double") * f)
     s2 = F.sum(v.cast("double") * v * f)
     # Cancellation can leave a tiny negative variance; clamp it (and keep null under two values).
     raw_var = (s2 - s1 * s1 / n) / (n - 1)
@@ -104,15 +108,15 @@ def user_history_stats(observations: DataFrame, logs: DataFrame, column: str = "
         f"{column}_median": F.percentile(v, F.lit(0.5), f).cast("double"),
         f"{column}_std": F.sqrt(var),
         f"{column}_var": var,
-        f"{column}_last": F.max(F.struct(F.col("date"), v)).getField("_v"),
+        f"{column}_last": F.max(F.struct(F.col("_last"), v)).getField("_v"),
     }
-    return join_point_in_time(observations, daily, "msno", "observation_date", "date", aggs)
+    return join_point_in_time(observations, daily, "msno", "observation_date", "_period", aggs)
 
 
 def point_in_time_user_stats(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Statistics of each user's full-play counts before every labelled observation."""
     grid = labelled_grid(load_sessions(spark, folder, settings), settings).select("msno", "session_id", "observation_date")
-    return user_history_stats(grid, load_valid_logs(spark, folder))
+    return user_history_stats(grid, load_valid_logs(spark, folder), monthly=True)
 
 
 def last_log_before_observation(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -171,24 +171,7 @@ def cramers_v(df: DataFrame, columns: list[str], bins: int = 10, max_categories:
     )
 
 
-ASSOCIATION_COLUMNS = (
-    "session",
-    "churn",
-    "duration",
-    "days_between_subs",
-    "days_from_initial_start",
-    "session_start_date",
-    "session_end_date",
-    "days_without_membership",
-    "payment_method_id",
-    "payment_plan_days",
-    "plan_list_price",
-    "actual_amount_paid",
-    "is_auto_renew",
-    "is_cancel",
-)
-
-
 def column_associations(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Cramér's V between the sessions table's descriptive columns."""
-    return cramers_v(load_sessions(spark, folder, settings), list(ASSOCIATION_COLUMNS))
+    """Cramér's V between all columns of the sessions table."""
+    sessions = load_sessions(spark, folder, settings, reused=True)
+    return cramers_v(sessions, sessions.columns)

@@ -93,16 +93,14 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_activity(load_valid_logs(spark, folder))
 
 
-def activity_bins(attributed: DataFrame, width_days: int = 3) -> DataFrame:
+def activity_bins(logs: DataFrame, width_days: int = 3) -> DataFrame:
     """Per user with two or more rows: usage in consecutive bins from the first log day."""
-    users = attributed.groupBy("msno").agg(F.min("date").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    users = users.where(F.col("_n") >= 2)
-    binned = attributed.join(users, "msno").withColumn(
-        "_bin", F.floor(F.datediff("date", "_first") / F.lit(width_days))
-    )
-    out = binned.groupBy("msno", "_first", "_bin").agg(
-        F.coalesce(F.sum("num_unq"), F.lit(0)).cast("bigint").alias("num_unq_sum"),
-        F.count(F.lit(1)).alias("log_rows"),
+    days = logs.groupBy("msno", "date").agg(F.sum("num_unq").alias("_unq"), F.count(F.lit(1)).alias("_rows"))
+    users = days.groupBy("msno").agg(F.min("date").alias("_first"), F.sum("_rows").alias("_n")).where(F.col("_n") >= 2)
+    bin_number = F.floor(F.datediff("date", "_first") / F.lit(width_days))
+    out = days.join(users, "msno").groupBy("msno", "_first", bin_number.alias("_bin")).agg(
+        F.coalesce(F.sum("_unq"), F.lit(0)).cast("bigint").alias("num_unq_sum"),
+        F.sum("_rows").alias("log_rows"),
     )
     return out.select(
         "msno",
@@ -112,15 +110,20 @@ def activity_bins(attributed: DataFrame, width_days: int = 3) -> DataFrame:
     )
 
 
+def subscriber_logs(spark: SparkSession, folder: str, sessions: DataFrame) -> DataFrame:
+    """Usage logs of users with at least one session."""
+    return load_valid_logs(spark, folder).join(sessions.select("msno").distinct(), "msno", "left_semi")
+
+
 def activity_histogram(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct-song listening per user in 3-day bins from the user's first log."""
-    return activity_bins(load_attributed_logs(spark, folder, settings))
+    return activity_bins(subscriber_logs(spark, folder, load_sessions(spark, folder, settings)))
 
 
 def session_overlay(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each 3-day activity bin with every session of the user it overlaps (or nulls)."""
     sessions = load_sessions(spark, folder, settings, reused=True)
-    bins = activity_bins(load_attributed_logs(spark, folder, settings, sessions))
+    bins = activity_bins(subscriber_logs(spark, folder, sessions))
     s = sessions.select(
         F.col("msno").alias("_smsno"), "session_id", "session_start_date", "session_end_date", "churn"
     )
@@ -142,8 +145,11 @@ def sample_session_users(
         .orderBy("_h", "session_id")
         .limit(n)
     )
-    with_logs = read_raw(spark, folder, "user_logs").select("msno")
-    return drawn.groupBy("msno").agg(F.count(F.lit(1)).alias("draws")).join(with_logs, "msno", "left_semi")
+    users = drawn.groupBy("msno").agg(F.count(F.lit(1)).alias("draws"))
+    # At most n users: the logs are filtered where they are read.
+    logs = read_raw(spark, folder, "user_logs").select("msno")
+    with_logs = logs.join(F.broadcast(users.select("msno")), "msno", "left_semi").distinct()
+    return users.join(with_logs, "msno")
 
 
 def user_session_summary(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

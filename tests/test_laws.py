@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from lapse.compare import duckdb_rows
-from lapse.plans import profiling, reports, sessions, survival
+from lapse.plans import features, profiling, reports, sessions, survival
+from lapse.plans.sessions import SESSION_TABLE_COLUMNS
 from lapse.plans.reference import LOGS_CTE, SESSIONS_CTE
 from lapse.sources.raw import SchemaMismatch, convert_raw_tables
 
@@ -91,11 +92,26 @@ def test_table_profile_matches_pandas(spark, data_dir):
 
 def test_column_associations_bounded(spark, data_dir):
     rows = profiling.column_associations(spark, os.path.join(data_dir, "sf0.001")).collect()
-    n = len(profiling.ASSOCIATION_COLUMNS)
+    n = len(SESSION_TABLE_COLUMNS)
     assert len(rows) == n * (n - 1) // 2
     assert all(0.0 <= r.cramers_v <= 1.0 + 1e-9 for r in rows)
 
 
+def test_association_of_a_known_table(spark):
+    # Chi-square of 30, 10, 10, 30 is 20 over 80 rows: V = 0.5.
+    rows = [("a", True)] * 30 + [("a", False)] * 10 + [("b", True)] * 10 + [("b", False)] * 30
+    found = profiling.cramers_v(spark.createDataFrame(rows, "x string, y boolean"), ["x", "y"]).first()
+    assert found.cramers_v == pytest.approx(0.5)
+
+
+def test_totals_above_three_billion(spark):
+    logs = spark.sql("SELECT 'u' msno, DATE'2016-01-01' + CAST(id AS INT) date, 4000000000 + id num_100 FROM range(3)")
+    seen = spark.sql("SELECT 'u' msno, DATE'2016-02-01' observation_date")
+    for monthly in (True, False):
+        row = features.user_history_stats(seen, logs, monthly=monthly).first()
+        assert (row.num_100_count, row.num_100_last, row.num_100_median) == (3, 4000000002, 4000000001.0)
+
+
 def test_incidence_laws(spark, folder):
     rows = survival.cumulative_incidence(spark, folder).orderBy("is_auto_renew", "time").collect()
     last = {}
