@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents to learn from."""
+"""Bounded samples to learn from."""
 
 from __future__ import annotations
 
@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 from lapse.llm.words import blocks, hashes, shingles, words
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows with a ``key``, those that come first by its hash.
+
+    Only about twice as many are compared with one another, however many rows there are.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    total = rows.select(key).count()
+    if total > 2 * size:
+        rows = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int((1 << 40) * 2 * size / total))
+    return rows.orderBy(F.pmod(F.xxhash64(key), F.lit(1 << 40)), key).limit(size)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, each: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``each`` documents per label value, chosen by a hash of their id.
 
@@ -21,8 +33,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, each: i
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(label).alias("label"), F.max(label).alias("most"))
     known = known.where("label = most").select("doc_id", "label")
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    chosen = known.where("label = 0").orderBy(*order).limit(each).union(known.where("label = 1").orderBy(*order).limit(each))
+    clean, marked = (hashed_sample(known.where(F.col("label") == value), "doc_id", each) for value in (0, 1))
+    chosen = clean.union(marked)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 

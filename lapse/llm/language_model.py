@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.llm.attention import train
+from lapse.llm.labelled import hashed_sample
 from lapse.llm.storage import keep, read_table
 from lapse.llm.token_memo import share_tokenizer, tokenizer_path, word_tokenizer
 from lapse.llm.words import FOLDED_CODES, blocks, hashes, words
@@ -66,7 +67,7 @@ def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> Dat
     order = np.argsort(names := common["word"].to_numpy().view(np.uint64))
     shared = share_tokenizer(spark, tokenizer)
     encode = word_tokenizer(shared)
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text").toArrow()["text"].combine_chunks()
+    sample = hashed_sample(training, "doc_id", SAMPLE).select("text").toArrow()["text"].combine_chunks()
     encoded = [encode(block) for block in blocks(pa.concat_arrays([sample.cast(pa.large_string()), pa.array([""], pa.large_string())]))]
     ids = np.concatenate([x for x, _ in encoded]).astype(np.int64)
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in encoded]))])

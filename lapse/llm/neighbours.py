@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapse.llm.labelled import hashed_sample
 from lapse.llm.storage import keep, read_table
 
 NEIGHBOURS = 10
@@ -148,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, wanted: DataFrame, k: int = NEIGHBOUR
     found = keep(usable(vectors), "vectors")
     queries = usable(wanted).distinct()
     count = found.count()
-    sample = found.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow().combine_chunks()
+    sample = hashed_sample(found, "vec_id", SAMPLE).select("vector").toArrow().combine_chunks()
     answer = "query_id long, rank int, vec_id long, score double"
     if not count:
         return spark.createDataFrame([], answer)
