@@ -29,12 +29,12 @@ SIMILARITY = 0.8
 #: 25 bands of 5: a pair at similarity 0.8 shares no band once in 20,000 cases.
 BANDS, ROWS = 25, 5
 #: Standard errors by which a signature may underrate a pair that is then still compared exactly.
-MARGIN = 5
+MARGIN = 4
 #: Growth of the number of texts per bucket that are compared with all others, from pass to pass.
 CENTRES = 256
 
-#: Coordinates whose last bits are compared inside joins, in two numbers.
-BITS = 126
+#: Coordinates of the longer signatures whose last bits are compared inside joins.
+BITS = 1024
 
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
 
@@ -105,8 +105,7 @@ def weighted_shingles(texts: pa.Array, weighted: bool) -> Iterator[tuple[int, np
 def signatures(documents: DataFrame, weighted: bool = False, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text), ``buckets`` (one per band) and ``sketch`` (a byte per coordinate).
 
-    ``bits`` and ``more_bits`` hold the last bit of each coordinate, ``weight`` the
-    weight of all shingles.
+    ``weight`` is the weight of all shingles.
 
     Null texts count as empty; a text without words has no buckets.
     """
@@ -121,24 +120,41 @@ def signatures(documents: DataFrame, weighted: bool = False, bands: int = BANDS,
                     buckets = mix(buckets ^ names[:, j::rows])
                 some = np.diff(bounds) > 0
                 at = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
-                last = (names[:, :BITS] & 1).astype(np.int64)
-                bits = [(part << np.arange(part.shape[1])).sum(axis=1) for part in (last[:, : BITS // 2], last[:, BITS // 2 :])]
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").slice(first, n),
                         batch.column("node").slice(first, n),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(buckets[some].ravel().view(np.int64))),
                         pa.array([row.tobytes() for row in names.astype(np.uint8)], pa.binary()),
-                        *map(pa.array, bits),
                         pa.array(np.diff(np.concatenate([[0], np.cumsum(weights)])[bounds])),
                     ],
-                    names=["doc_id", "node", "buckets", "sketch", "bits", "more_bits", "weight"],
+                    names=["doc_id", "node", "buckets", "sketch", "weight"],
                 )
 
-    schema = "doc_id long, node long, buckets array<long>, sketch binary, bits long, more_bits long, weight long"
+    schema = "doc_id long, node long, buckets array<long>, sketch binary, weight long"
     return texts_by_node(documents).mapInArrow(run, schema)
 
 
+def last_bits(texts: DataFrame, weighted: bool) -> DataFrame:
+    """``node``, ``weight`` and ``bits``: the last bits of a signature of ``BITS`` coordinates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, keys, weights, bounds in weighted_shingles(batch.column("text"), weighted):
+                n = len(bounds) - 1
+                # A few texts at a time: each takes thousands of darts.
+                for i in range(0, n, 100):
+                    part = bounds[i : min(i + 100, n) + 1]
+                    names = dart_signatures(keys, weights, part, BITS)
+                    bits = np.packbits((names & 1).astype(np.uint8), axis=1).view(np.int64)
+                    total = np.diff(np.concatenate([[0], np.cumsum(weights)])[part])
+                    at = np.arange(len(bits) + 1, dtype=np.int32) * (BITS // 64)
+                    columns = [batch.column("node").slice(first + i, len(bits)), pa.array(total), pa.ListArray.from_arrays(pa.array(at), pa.array(bits.ravel()))]
+                    yield pa.record_batch(columns, names=["node", "weight", "bits"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, weight long, bits array<long>")
+
+
 def texts_by_node(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
@@ -170,7 +186,7 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float, rows: in
     return found.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: float, weighted: bool) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose shingles are as similar as asked, compared exactly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +206,6 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, simi
                     kept.append(common >= similarity * (weights.sum() + their.sum() - common) - 1e-9)
                 yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = involved.join(nodes.select("node", F.col("doc_id").alias("chosen")), "node")
-    rows = texts_by_node(documents)
-    texts = keep(
-        rows.join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen"))).select("node", "text"), "texts"
-    )
     found = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
     return found.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
@@ -211,7 +221,7 @@ def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands:
     and no link is lost.
     """
     signed = keep(signatures(documents, weighted, bands, rows), "signatures")
-    nodes = signed.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "buckets", "sketch", "bits", "more_bits", "weight")).alias("first")).select("node", "first.*")
+    nodes = signed.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "buckets", "sketch", "weight")).alias("first")).select("node", "first.*")
     nodes = keep(nodes, "nodes")
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -222,21 +232,25 @@ def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands:
     centres = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"))
 
     # Last bits differ in half of the coordinates that differ.
-    size = min(BITS, bands * rows)
     chance = (1 - similarity) / 2
-    most = size * chance + MARGIN * math.sqrt(size * chance * (1 - chance))
-    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("x"))) + F.bit_count(F.col("more_bits").bitwiseXOR(F.col("y"))) <= most
-    alike &= near_in_weight("weight", "w", similarity)
+    most = BITS * chance + MARGIN * math.sqrt(BITS * chance * (1 - chance))
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x")[i])) for i in range(BITS // 64)), F.lit(0))
+    alike = near_in_weight("weight", "w", similarity) & (differing <= most)
 
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     pairs = members.join(centres, "bucket").where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links, labels, reach = None, None, 1
+    likely = keep(likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity, rows), "pairs")
+    # Only texts that share a bucket are ever read again.
+    chosen = shared.join(nodes, "node").select("node", F.col("doc_id").alias("chosen"))
+    texts = texts_by_node(documents).join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen")))
+    texts = keep(texts.select("node", "text").dropDuplicates(["node"]), "texts")
+    links, labels, compared, reach = None, None, 0, 1
     while True:
-        likely = keep(likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity, rows), "pairs")
         if not likely.isEmpty():
-            new = keep(similar_pairs(likely, nodes, documents, similarity, weighted), "new-links")
-            links = new if links is None else links.union(new)
-            labels = connected_components(links)
+            new = keep(similar_pairs(likely, texts, similarity, weighted), "new-links")
+            if not new.isEmpty():
+                links = new if links is None else links.union(new)
+                labels = connected_components(links)
         labelled = members if labels is None else members.join(labels, "node", "left")
         component = F.col("node") if labels is None else F.coalesce("component", "node")
         labelled = labelled.select("bucket", "node", "size", "place", component.alias("component"))
@@ -245,16 +259,22 @@ def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands:
         unsettled = labelled.join(mixed.where("groups > 1"), "bucket").where(F.col("size") > reach)
         if unsettled.isEmpty():
             break
-        unsettled = keep(unsettled.join(nodes.select("node", "bits", "more_bits", "weight"), "node"), "members")
+        # Members placed below ``compared`` have been compared with all others of their bucket.
+        unsettled = keep(unsettled.where(F.col("place") >= compared), "members")
+        if compared == 0:
+            bits = keep(last_bits(texts.join(unsettled.select("node").distinct(), "node"), weighted), "bits")
+        unsettled = unsettled.join(bits, "node")
         centres = unsettled.where(F.col("place") < reach * CENTRES).select(
             "bucket", F.col("node").alias("a"), F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"),
-            F.col("bits").alias("x"), F.col("more_bits").alias("y"), F.col("weight").alias("w"),
+            F.col("bits").alias("x"), F.col("weight").alias("w"),
         )
-        small = unsettled.where("component != main").select("bucket", F.col("node").alias("b"), "component", "bits", "more_bits", "weight")
-        large = unsettled.where("component = main").select("bucket", F.col("node").alias("b"), "component", "bits", "more_bits", "weight")
+        small = unsettled.where("component != main").select("bucket", F.col("node").alias("b"), "component", "bits", "weight")
+        large = unsettled.where("component = main").select("bucket", F.col("node").alias("b"), "component", "bits", "weight")
         pairs = small.join(centres, "bucket").where(alike & F.expr("component != other")).select("a", "b")
         pairs = pairs.union(large.join(centres.where("not in_main"), "bucket").where(alike).select("a", "b"))
+        likely = keep(pairs.where("a != b").select(*ordered).distinct(), "pairs")
         reach *= CENTRES
+        compared = reach
 
     if labels is not None:
         nodes = nodes.join(labels, "node", "left")
