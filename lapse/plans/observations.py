@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import parse_yyyymmdd
-from lapse.functions.hashing import hash60
+from lapse.functions.hashing import hash60, lowest_hashes
 from lapse.operators.observations import (
     first_observations,
     grid_observations,
@@ -135,8 +135,8 @@ def cohort(training: DataFrame, n_users: int = 50_000, seed: int = 0) -> DataFra
     The top-n selection is a distributed top-k over distinct users; only the
     cohort keys are joined back.
     """
-    users = training.select("msno").distinct().withColumn("_h", hash60(seed, "msno"))
-    chosen = users.orderBy("_h", "msno").limit(n_users).select("msno")
+    users = training.select("msno").distinct().withColumn("_h", hash60(seed, "msno")).checkpoint()
+    chosen = lowest_hashes(users, "_h", n_users).orderBy("_h", "msno").limit(n_users).select("msno")
     return training.join(chosen, "msno", "left_semi")
 
 

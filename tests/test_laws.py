@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from lapse.compare import duckdb_rows
+from lapse.functions.hashing import hash60, lowest_hashes
 from lapse.plans import features, profiling, reports, sessions, survival
 from lapse.plans.sessions import SESSION_TABLE_COLUMNS
 from lapse.plans.reference import LOGS_CTE, SESSIONS_CTE
@@ -104,6 +105,14 @@ def test_association_of_a_known_table(spark):
     assert found.cramers_v == pytest.approx(0.5)
 
 
+def test_lowest_hashes_hold_the_first_rows(spark):
+    rows = spark.range(1000).withColumn("h", hash60(1, "id"))
+    first = [r.id for r in rows.orderBy("h").limit(40).collect()]
+    near = lowest_hashes(rows, "h", 40)
+    assert near.count() < 200
+    assert [r.id for r in near.orderBy("h").limit(40).collect()] == first
+
+
 def test_totals_above_three_billion(spark):
     logs = spark.sql("SELECT 'u' msno, DATE'2016-01-01' + CAST(id AS INT) date, 4000000000 + id num_100 FROM range(3)")
     seen = spark.sql("SELECT 'u' msno, DATE'2016-02-01' observation_date")
