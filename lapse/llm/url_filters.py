@@ -1,11 +1,12 @@
 """Allow or block pages by their addresses: rules first, else what is known of pages built alike.
 
-The paths of each host form a tree of segments.  From the root down, segments
-that few pages share become wildcards, and so do those whose share of known
-blocked pages does not differ from that of their neighbours.  What remains are
-the host's path templates.  A template is blocked if most of its pages with a
-known verdict are, after adding a few made-up pages that are mostly allowed;
-without evidence it is allowed.
+Pages of a host are built alike if their paths name the same sections.  Numbers
+and other identifiers, and the page's own name, are wildcards.  Which segments
+are wildcards follows from the path alone, so it does not change with the number
+of pages, and a section without known pages never takes over the verdict of
+another one.  A path template is blocked if most of its addresses with a known
+verdict are, after adding a few made-up ones that are mostly allowed; without
+evidence it is allowed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.storage import keep, read_table
+from lapse.llm.storage import read_table
 
 #: Verdict, host, and beginning of the path.
 RULES = (
@@ -26,12 +27,10 @@ RULES = (
 )
 #: Leading path segments that templates tell apart; the rest of a path counts as one more.
 SEGMENTS = 3
-#: A segment keeps its name if so many pages, and this share of its neighbours' pages, have it.
-LEAST_PAGES, LEAST_SHARE = 10, 0.01
-#: Made-up pages added to each count, and the share of them that is blocked.
+#: Segments between slashes that are identifiers: numbers and dates, or long hexadecimal ones.
+IDENTIFIER = r"(?<=/)(?:[0-9._-]+|(?=[^/]*[0-9])[0-9A-Fa-f-]{8,})(?=/|\z)"
+#: Made-up addresses added to each count, and the share of them that is blocked.
 ADDED, ADDED_BLOCKED = 4.0, 0.2
-#: Standard errors from which two shares of blocked pages count as different.
-DIFFERENT = 2.0
 BLOCKED_FROM = 0.5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,30 +55,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return name, verdict
 
 
-def purity(blocked: Column, known: Column) -> Column:
-    return (blocked + ADDED * ADDED_BLOCKED) / (known + ADDED)
-
-
-def with_templates(pages: DataFrame) -> DataFrame:
-    """Add ``template`` to pages with ``host``, ``path`` and ``known`` (1 blocked, 0 allowed, null unknown)."""
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/", SEGMENTS + 1)
-    rows = pages.withColumns({"parts": parts, "template": F.lit("")})
-    place = ["host", "template", "part"]
-    for level in range(SEGMENTS + 1):
-        rows = keep(rows.withColumn("part", F.get("parts", F.lit(level))), "templates")
-        counts = rows.where("part IS NOT NULL").groupBy(place)
-        counts = counts.agg(F.count("*").alias("n"), F.count("known").alias("k"), F.coalesce(F.sum("known"), F.lit(0)).alias("b"))
-        counts = keep(counts, "segments")
-        totals = counts.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in "nkb"])
-        others_k, others_b = F.col("all_k") - F.col("k"), F.col("all_b") - F.col("b")
-        overall = purity(F.col("all_b"), F.col("all_k"))
-        error = F.sqrt(overall * (1 - overall) * (1 / (F.col("k") + ADDED) + 1 / (others_k + ADDED)))
-        differs = F.abs(purity(F.col("b"), F.col("k")) - purity(others_b, others_k)) > DIFFERENT * error
-        common = (F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("all_n"))
-        named = counts.join(totals, ["host", "template"]).where(common & differs).select(*place, F.lit(True).alias("named"))
-        step = F.when(F.col("part").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), "part")).otherwise("/*")
-        rows = rows.join(named, place, "left").withColumn("template", F.concat("template", step)).drop("named")
-    return rows.drop("parts", "part")
+def path_template(path: Column) -> Column:
+    """The sections that a path names, with ``*`` for identifiers and for the page's own name."""
+    path = F.regexp_replace(F.substring_index(path, "/", SEGMENTS + 2), IDENTIFIER, "*")
+    sections = F.regexp_extract(path, r"(?s)^(.*?/)(?:\*/?|[^/]*)\z", 1)
+    return F.when(sections == "", "").otherwise(F.concat(sections, F.lit("*")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -92,10 +72,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     host, path = host_and_path(F.col("url"))
     found = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
-    found = found.withColumns({"rule": rule, "decision": decision})
-    found = keep(with_templates(found.withColumn("known", (F.col("decision") == "block").cast("int"))), "pages")
-    shares = found.groupBy("host", "template").agg(F.coalesce(F.sum("known"), F.lit(0)).alias("b"), F.count("known").alias("k"))
-    blocked = shares.where(purity(F.col("b"), F.col("k")) >= BLOCKED_FROM).select("host", "template", F.lit("block").alias("learned"))
+    found = found.withColumns({"rule": rule, "decision": decision, "template": path_template(F.col("path"))})
+    # Each address counts once, however many pages have it.
+    known = found.where("decision IS NOT NULL").select("host", "template", "path", (F.col("decision") == "block").cast("int").alias("blocked")).distinct()
+    purity = (F.sum("blocked") + ADDED * ADDED_BLOCKED) / (F.count("*") + ADDED)
+    shares = known.groupBy("host", "template").agg(purity.alias("purity"))
+    blocked = shares.where(F.col("purity") >= BLOCKED_FROM).select("host", "template", F.lit("block").alias("learned"))
     verdict = F.coalesce("decision", "learned", F.lit("allow")).alias("verdict")
     return found.join(blocked, ["host", "template"], "left").select("page_id", "host", "path", "rule", verdict, "template")
 

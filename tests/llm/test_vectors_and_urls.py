@@ -56,3 +56,19 @@ def test_templates_learn_from_known_pages(spark):
     rules = [("block", "shop.test", f"/ads/{i}/") for i in range(1, 150, 2)] + [("allow", "shop.test", f"/news/{i}/") for i in range(0, 150, 2)]
     found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
     assert found and all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
+
+
+def test_verdicts_do_not_depend_on_the_number_of_pages(spark):
+    sections = {"de": 6, "en": 4, "fr": 2, "es": 1}
+    urls = [f"http://blog.example.com/{s}/{i}{'/' * (i % 2)}" for s, n in sections.items() for i in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    many = pages.selectExpr("page_id", "url", "explode(sequence(1, 10)) AS copy")
+    want = {(i, "block" if "/de/" in url else "allow") for i, url in enumerate(urls)}
+    for rows in (pages, many):
+        found = judge_urls(rows).collect()
+        assert len(found) == rows.count() and {(r.page_id, r.verdict) for r in found} == want
+    # Two blocked addresses are too little to go by, also if many pages have them.
+    urls = [f"http://shop.test/ads/{i}" for i in range(3)]
+    pages = spark.createDataFrame([(i % 3, urls[i % 3]) for i in range(300)], "page_id long, url string")
+    found = judge_urls(pages, [("block", "shop.test", f"/ads/{i}") for i in range(2)]).where("rule IS NULL")
+    assert {r.verdict for r in found.collect()} == {"allow"}
