@@ -3,11 +3,15 @@
 Every position attends to itself and to what lies up to 31 places before it in
 its window, and predicts the class of the next id.  Classes gather ids that occur
 in like surroundings; within its class, an id has its share of the corpus.
+
+The model starts from a few texts.  From there, any number of learners go on with
+texts of their own, and the mean of what they found is the model of all texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,6 +20,10 @@ WINDOW = 2 * STRIDE
 FEATURES, HIDDEN, CLASSES = 16, 24, 48
 STEPS, BATCH_WINDOWS = 200, 800
 CONTEXTS = 512
+#: Learning rates at the start, and from the end of the first texts on.
+FIRST_RATE, LAST_RATE = 0.02, 0.002
+#: Strides whose slopes are found at once, so that they stay in the processor's cache.
+PART = 100
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -24,22 +32,43 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def describe(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and class of each of ``size`` ids, from the ids before and after it in a sample."""
-    rng = np.random.Generator(np.random.PCG64(11))
-    seen, ids, uses = np.unique(ids, return_inverse=True, return_counts=True)
-    common = np.argsort(-uses, kind="stable")[:CONTEXTS]
-    place = np.full(len(seen), -1)
+def with_borders(ids: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The ids of all texts with ``start`` before, between and after them."""
+    return np.insert(ids, bounds, start)
+
+
+def count_neighbours(ids: np.ndarray, common: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id stands after and before each of the ``common`` ids.
+
+    Returns cells (id * 2 * CONTEXTS + place in ``common``, plus CONTEXTS where the
+    common id comes second) and counts, which may be added up over any number of texts.
+    """
+    place = np.full(size, -1, np.int32)
     place[common] = np.arange(len(common))
-    table = np.zeros((len(seen), 2 * CONTEXTS), np.float32)
+    cells = []
     for shift, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-        known = place[other] >= 0
-        cells, n = np.unique(own[known] * CONTEXTS + place[other[known]], return_counts=True)
-        table[cells // CONTEXTS, cells % CONTEXTS + shift * CONTEXTS] = n
-    near = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
+        at = place[other]
+        known = at >= 0
+        cells.append(own[known].astype(np.int32) * (2 * CONTEXTS) + at[known] + shift * CONTEXTS)
+    return np.unique(np.concatenate(cells), return_counts=True)
+
+
+def describe(uses: np.ndarray, cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features and class of each id, from how often it occurs and from its counted neighbours."""
+    rng = np.random.Generator(np.random.PCG64(11))
+    size, seen = len(uses), np.flatnonzero(uses)
+    uses = uses[seen]
+    near = np.zeros((len(seen), 2 * CONTEXTS), np.float32)
+    near[np.searchsorted(seen, cells // (2 * CONTEXTS)), cells % (2 * CONTEXTS)] = n
+    near /= np.maximum(near.sum(axis=1, keepdims=True), 1)
+    np.sqrt(near, out=near)
     near -= near.mean(axis=0)
     weight = np.sqrt(uses)[:, None].astype(np.float32)
-    _, axes = np.linalg.eigh((near * weight).T @ (near * weight))
+    spread = np.zeros((2 * CONTEXTS, 2 * CONTEXTS), np.float32)
+    for i in range(0, len(seen), 4096):
+        part = near[i : i + 4096] * weight[i : i + 4096]
+        spread += part.T @ part
+    _, axes = np.linalg.eigh(spread)
     points = near @ axes[:, ::-1][:, :FEATURES]
     chosen = rng.choice(len(seen), min(CLASSES, len(seen)), replace=False, p=uses**0.75 / (uses**0.75).sum())
     centres = points[chosen]
@@ -81,18 +110,6 @@ class AttentionModel:
     shares: np.ndarray
     start: int
 
-    @staticmethod
-    def attend(w: dict[str, np.ndarray], x: np.ndarray, before: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
-        """All steps up to the class probabilities of strides ``x``, which also see the strides ``before`` them."""
-        both = np.concatenate([before, x], axis=1)
-        q, k, v = x @ w["q"], both @ w["k"], both @ w["v"]
-        scores = q @ k.transpose(0, 2, 1) + w["near"][OFFSETS]
-        np.copyto(scores, np.float32(-1e9), where=HIDDEN_PLACES | ~valid[:, None, :])
-        a = softmax(scores)
-        o = a @ v
-        h = np.tanh(x @ w["r"] + o @ w["o"] + w["b"])
-        return {"x": x, "both": both, "q": q, "k": k, "v": v, "a": a, "mixed": o, "h": h, "p": softmax(h @ w["u"] + w["c"])}
-
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log10 probability of each id and each text's end, given what stands before it; each is scored once.
 
@@ -131,47 +148,98 @@ OFFSETS = np.arange(STRIDE)[:, None] + STRIDE - np.arange(WINDOW)[None]
 HIDDEN_PLACES = OFFSETS < 0
 
 
-def train(ids: np.ndarray, bounds: np.ndarray, counts: np.ndarray, start: int) -> AttentionModel:
-    """Fit the model to sample texts; ``counts`` says how often each id occurs in the whole corpus."""
-    size = len(counts)
+def gradient(model: AttentionModel, before: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    """Slopes of the summed loss over strides, which also see the strides ``before`` them."""
+    w = model.weights
+    flat = lambda a: a.reshape(-1, a.shape[-1])
+    shown = np.concatenate([before, inputs], axis=1)
+    both = model.features[shown]
+    x = np.ascontiguousarray(both[:, STRIDE:])
+    q, (k, v) = (flat(x) @ w["q"]).reshape(x.shape), ((flat(both) @ w[name]).reshape(both.shape) for name in "kv")
+    a = q @ k.transpose(0, 2, 1)
+    a += np.where(HIDDEN_PLACES, np.float32(-1e9), w["near"][OFFSETS])
+    a += np.where(shown < 0, np.float32(-1e9), np.float32(0))[:, None]
+    a = softmax(a)
+    mixed = a @ v
+    h = np.tanh(flat(x) @ w["r"] + flat(mixed) @ w["o"] + w["b"])
+    wanted = targets.ravel()
+    d = softmax(h @ w["u"] + w["c"])
+    d[np.arange(len(wanted)), model.classes[wanted]] -= 1
+    d[wanted < 0] = 0
+    dz = (d @ w["u"].T) * (1 - h * h)
+    g = {"u": h.T @ d, "c": d.sum(axis=0), "b": dz.sum(axis=0), "r": flat(x).T @ dz, "o": flat(mixed).T @ dz}
+    do = (dz @ w["o"].T).reshape(x.shape)
+    ds = do @ v.transpose(0, 2, 1)
+    ds -= (do * mixed).sum(axis=-1, keepdims=True)
+    ds *= a
+    g["near"] = np.bincount(OFFSETS.clip(0).ravel(), (ds.sum(axis=0) * ~HIDDEN_PLACES).ravel(), minlength=WINDOW)
+    g["q"] = flat(x).T @ flat(ds @ k)
+    g["k"] = flat(both).T @ flat(ds.transpose(0, 2, 1) @ q)
+    g["v"] = flat(both).T @ flat(a.transpose(0, 2, 1) @ do)
+    return g
+
+
+class Learner:
+    """Improves a copy of a model's weights step by step."""
+
+    def __init__(self, model: AttentionModel):
+        self.model = replace(model, weights=dict(model.weights))
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+        self.steps = self.seen = 0
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, at: np.ndarray, rate: float) -> None:
+        """Move the weights by what the strides ``at`` say."""
+        total: dict[str, np.ndarray] = {}
+        for i in range(0, len(at), PART):
+            part = at[i : i + PART]
+            for name, slope in gradient(self.model, inputs[part - 1], inputs[part], targets[part]).items():
+                total[name] = total.get(name, 0) + slope
+        n = (targets[at] >= 0).sum()
+        self.steps += 1
+        self.seen += int(n)
+        for name, slope in total.items():
+            self.mean[name] = 0.9 * self.mean[name] + 0.1 * slope / n
+            self.square[name] = 0.99 * self.square[name] + 0.01 * (slope / n) ** 2
+            move = self.mean[name] / (1 - 0.9**self.steps) / (np.sqrt(self.square[name] / (1 - 0.99**self.steps)) + 1e-9)
+            self.model.weights[name] = (self.model.weights[name] - rate * move).astype(np.float32)
+
+    def read(self, ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Learn from every stride of some texts once, in random order."""
+        inputs, targets, _ = layout(ids, bounds, self.model.start)
+        order = np.random.Generator(np.random.PCG64(self.steps)).permutation(usable(targets))
+        for at in np.array_split(order, -(-len(order) // BATCH_WINDOWS)):
+            self.step(inputs, targets, at, LAST_RATE * len(at) / BATCH_WINDOWS)
+
+
+def usable(targets: np.ndarray) -> np.ndarray:
+    """Strides in which there is something to predict."""
+    return np.flatnonzero((targets >= 0).any(axis=1))
+
+
+def begin(ids: np.ndarray, bounds: np.ndarray, uses: np.ndarray, features: np.ndarray, classes: np.ndarray, start: int) -> AttentionModel:
+    """A model fitted to a few texts; ``uses`` says how often each id occurs in the whole corpus."""
     rng = np.random.Generator(np.random.PCG64(5))
-    features, classes = describe(np.insert(ids, bounds[1:], start), size)
-    known = counts + 0.5
+    known = uses + 0.5
     shares = np.log10(known / np.bincount(classes, known, minlength=CLASSES)[classes])
     normal = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     w = {"q": normal(FEATURES, FEATURES) * 0.5, "k": normal(FEATURES, FEATURES) * 0.5, "v": normal(FEATURES, FEATURES)}
     w |= {"r": normal(FEATURES, HIDDEN), "o": normal(FEATURES, HIDDEN), "u": normal(HIDDEN, CLASSES)}
     w |= {"b": np.zeros(HIDDEN, np.float32), "near": np.zeros(WINDOW, np.float32)}
     w["c"] = np.log(np.bincount(classes, known, minlength=CLASSES) / known.sum() + 1e-9).astype(np.float32)
+    learner = Learner(AttentionModel(w, features, classes, shares.astype(np.float32), start))
     inputs, targets, _ = layout(ids, bounds, start)
-    usable = np.flatnonzero((targets >= 0).any(axis=1))
-    usable = usable[usable > 0]
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    strides = usable(targets)
     for step in range(1, STEPS + 1):
-        at = rng.choice(usable, min(BATCH_WINDOWS, len(usable)))
-        valid = np.concatenate([inputs[at - 1], inputs[at]], axis=1) >= 0
-        s = AttentionModel.attend(w, features[inputs[at]], features[inputs[at - 1]], valid)
-        wanted = targets[at]
-        d = s["p"].copy()
-        row, column = np.indices(wanted.shape)
-        d[row, column, classes[wanted]] -= 1
-        d *= (wanted >= 0)[:, :, None] / np.float32((wanted >= 0).sum())
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        g = {"u": flat(s["h"]).T @ flat(d), "c": d.sum(axis=(0, 1))}
-        dz = (d @ w["u"].T) * (1 - s["h"] ** 2)
-        g |= {"b": dz.sum(axis=(0, 1)), "r": flat(s["x"]).T @ flat(dz), "o": flat(s["mixed"]).T @ flat(dz)}
-        do = dz @ w["o"].T
-        da = do @ s["v"].transpose(0, 2, 1)
-        dv = s["a"].transpose(0, 2, 1) @ do
-        ds = s["a"] * (da - (da * s["a"]).sum(axis=-1, keepdims=True))
-        g["near"] = np.bincount(OFFSETS.clip(0).ravel(), (ds.sum(axis=0) * ~HIDDEN_PLACES).ravel(), minlength=WINDOW)
-        g["q"] = flat(s["x"]).T @ flat(ds @ s["k"])
-        g["k"] = flat(s["both"]).T @ flat(ds.transpose(0, 2, 1) @ s["q"])
-        g["v"] = flat(s["both"]).T @ flat(dv)
-        rate = 0.02 * min(1, step / 20) * (1 - 0.9 * step / STEPS)
-        for name, slope in g.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            square[name] = 0.99 * square[name] + 0.01 * slope**2
-            move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-9)
-            w[name] = (w[name] - rate * move).astype(np.float32)
-    return AttentionModel(w, features, classes, shares.astype(np.float32), start)
+        at = rng.choice(strides, min(BATCH_WINDOWS, len(strides)))
+        learner.step(inputs, targets, at, FIRST_RATE * min(1, step / 20) * (1 - step / STEPS) + LAST_RATE * step / STEPS)
+    return learner.model
+
+
+def average(model: AttentionModel, found: Iterable[tuple[int, dict[str, np.ndarray]]]) -> AttentionModel:
+    """``model`` with the mean of the weights that learners found, each counting by the ids it has seen."""
+    total, weights = 0, {k: np.zeros(v.shape) for k, v in model.weights.items()}
+    for seen, own in found:
+        total += seen
+        for name in weights:
+            weights[name] += seen * own[name]
+    return replace(model, weights={k: (v / total).astype(np.float32) for k, v in weights.items()}) if total else model

@@ -5,32 +5,37 @@ in the training documents, and what a causal self-attention model over subword
 ids makes of it in its context.  The first knows the words of the corpus, the
 second words that are rare or new.
 
-Word counts cover all training documents.  Words that make up at least one in
+Both learn from all training documents.  The attention model starts from a few of
+them; then each partition goes on with its share of all texts, and the mean of the
+weights found is used.  Words that make up at least one in
 ``COMMON`` of all words, of which there can be no more than that many, are known
 to every executor; counts of the others are joined.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.attention import train
+from lapse.llm.attention import CONTEXTS, AttentionModel, Learner, average, begin, count_neighbours, describe, with_borders
 from lapse.llm.labelled import hashed_sample
 from lapse.llm.storage import keep, read_table
 from lapse.llm.token_memo import share_tokenizer, tokenizer_path, word_tokenizer
 from lapse.llm.words import FOLDED_CODES, blocks, hashes, words
 
 COMMON = 4_000_000
-#: Training documents that the attention model is fitted on.
+#: Training documents that the attention model starts from, before it learns from all.
 SAMPLE = 1500
 #: Id that stands before and after each text in the attention model.
 BORDER_ID = 49407
+#: Subword ids that are looked at together; longer texts stay whole.
+IDS_AT_ONCE = 1 << 20
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -47,6 +52,82 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def encode_texts(documents: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """``ids`` of each text, as 16-bit numbers one after another, dealt evenly over as many partitions as before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_tokenizer(tokenizer)
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                ids, bounds = encode(block)
+                buffers = [None, pa.py_buffer((bounds * 2).astype(np.int32)), pa.py_buffer(ids.astype(np.uint16))]
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), block.size, buffers)], names=["ids"])
+
+    texts = documents.select("text")
+    return texts.mapInArrow(run, "ids binary").repartition(max(1, texts.rdd.getNumPartitions()))
+
+
+def encoded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of consecutive texts one after another, and where each text's begin (one more entry than texts)."""
+    for batch in batches:
+        column = batch.column("ids").cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 2 if len(column) else np.zeros(1, np.int64)
+        ids = np.frombuffer(data, np.uint16, bounds[-1]) if bounds[-1] else np.zeros(0, np.uint16)
+        cuts = np.searchsorted(bounds, np.arange(bounds[0], bounds[-1], IDS_AT_ONCE))
+        cuts = np.unique([0, *cuts, len(column)])
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            yield ids[bounds[first] : bounds[last]].astype(np.int64), bounds[first : last + 1] - bounds[first]
+
+
+def fit_attention(training: DataFrame, tokenizer: Broadcast) -> AttentionModel:
+    """The attention model of all training texts.
+
+    What comes to the driver is bounded by the vocabulary and, for the weights, by
+    the number of partitions.
+    """
+    encode = word_tokenizer(tokenizer)
+    size = encode.tool.get_vocab_size()
+    texts = keep(encode_texts(training, tokenizer), "training-ids")
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(size, np.int64)
+        for ids, bounds in encoded_texts(batches):
+            n += np.bincount(ids, minlength=size)
+            n[BORDER_ID] += len(bounds) - 1
+        yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(n), "n": n[n > 0]})
+
+    found = texts.mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(size, np.int64)
+    uses[found["id"].to_numpy()] = found["n"].to_numpy()
+    uses[BORDER_ID] = max(1, uses[BORDER_ID])
+    common = np.argsort(-uses, kind="stable")[:CONTEXTS]
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, bounds in encoded_texts(batches):
+            cells, n = count_neighbours(with_borders(ids, bounds, BORDER_ID), common, size)
+            yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int32), "n": n})
+
+    pairs = texts.mapInArrow(count_pairs, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    features, classes = describe(uses, pairs["cell"].to_numpy(), pairs["n"].to_numpy())
+
+    sample = hashed_sample(training, "doc_id", SAMPLE).select("text").toArrow()["text"].combine_chunks()
+    encoded = [encode(block) for block in blocks(pa.concat_arrays([sample.cast(pa.large_string()), pa.array([""], pa.large_string())]))]
+    ids = np.concatenate([x for x, _ in encoded]).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in encoded]))])
+    first = begin(ids, bounds, uses, features, classes, BORDER_ID)
+    shared = training.sparkSession.sparkContext.broadcast(first)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(shared.value)
+        for ids, bounds in encoded_texts(batches):
+            learner.read(ids, bounds)
+        yield pa.RecordBatch.from_pydict({"seen": [learner.seen], "weights": [pickle.dumps(learner.model.weights)]})
+
+    rows = texts.mapInArrow(learn, "seen long, weights binary").collect()
+    return average(first, ((row.seen, pickle.loads(row.weights)) for row in rows))
+
+
 def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> DataFrame:
     """Log10 probabilities of whole texts, learnt from the documents for which ``learns`` is true.
 
@@ -66,14 +147,7 @@ def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> Dat
     common = counts.where(F.col("n") * COMMON >= total).toArrow()
     order = np.argsort(names := common["word"].to_numpy().view(np.uint64))
     shared = share_tokenizer(spark, tokenizer)
-    encode = word_tokenizer(shared)
-    sample = hashed_sample(training, "doc_id", SAMPLE).select("text").toArrow()["text"].combine_chunks()
-    encoded = [encode(block) for block in blocks(pa.concat_arrays([sample.cast(pa.large_string()), pa.array([""], pa.large_string())]))]
-    ids = np.concatenate([x for x, _ in encoded]).astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in encoded]))])
-    uses = np.bincount(ids, minlength=encode.tool.get_vocab_size())
-    uses[BORDER_ID] += len(bounds) - 1
-    model = spark.sparkContext.broadcast((train(ids, bounds, uses, BORDER_ID), names[order], common["n"].to_numpy()[order]))
+    model = spark.sparkContext.broadcast((fit_attention(training, shared), names[order], common["n"].to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, common, uses = model.value

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapse.llm.fingerprints import compare_edits, fingerprint_documents, merge_fingerprints
+from lapse.llm import language_model
+from lapse.llm.labelled import hashed_sample
 from lapse.llm.language_model import language_scores
 from lapse.llm.near_duplicates import dart_signatures, keep_distinct, near_duplicates
+from lapse.llm.token_memo import share_tokenizer, word_tokenizer
 from lapse.llm.text_quality import fit_quality, keep_quality, score_quality
 from lapse.llm.toxicity import fit_toxicity, grade_toxicity, keep_civil
 
@@ -131,6 +134,17 @@ def test_language_scores_equal_brute_force_counts(documents, texts, tokenizers_f
     assert all(r.train_tokens == total and r.score <= 0 for r in found)
 
 
+def test_attention_learns_from_all_training_texts(spark, tokenizers_folder, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE", 10)
+    ids = frame(spark, [(i, "") for i in range(1, 200)])
+    first = {r.doc_id for r in hashed_sample(ids, "doc_id", 10).collect()}
+    rows = [(i, "some words are here " * 9 if i in first else "lorem - ipsum here " * 9) for i in range(1, 200)]
+    shared = share_tokenizer(spark, os.path.join(tokenizers_folder, "word_bpe_49k.json"))
+    model = language_model.fit_attention(frame(spark, rows), shared)
+    parts = word_tokenizer(shared).tool.encode("lorem - ipsum", add_special_tokens=False).ids
+    assert model.features[parts].any(axis=1).all() and (model.shares[parts] > -2).all()
+
+
 def test_odd_and_empty_tables(spark, documents, nothing, texts, tokenizers_folder):
     labels = spark.createDataFrame([(1, 1, 0), (1, 0, 0), (2, None, None), (None, 1, 1), (3, 1, 1)], "doc_id long, quality int, toxic int")
     for own in (labels, labels.limit(0)):
