@@ -25,8 +25,6 @@ RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-#: Leading path segments that templates tell apart; the rest of a path counts as one more.
-SEGMENTS = 3
 #: Segments between slashes that are identifiers: numbers and dates, or long hexadecimal ones.
 IDENTIFIER = r"(?<=/)(?:[0-9._-]+|(?=[^/]*[0-9])[0-9A-Fa-f-]{8,})(?=/|\z)"
 #: Made-up addresses added to each count, and the share of them that is blocked.
@@ -57,7 +55,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 def path_template(path: Column) -> Column:
     """The sections that a path names, with ``*`` for identifiers and for the page's own name."""
-    path = F.regexp_replace(F.substring_index(path, "/", SEGMENTS + 2), IDENTIFIER, "*")
+    path = F.regexp_replace(path, IDENTIFIER, "*")
     sections = F.regexp_extract(path, r"(?s)^(.*?/)(?:\*/?|[^/]*)\z", 1)
     return F.when(sections == "", "").otherwise(F.concat(sections, F.lit("*")))
 

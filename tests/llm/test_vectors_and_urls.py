@@ -72,3 +72,10 @@ def test_verdicts_do_not_depend_on_the_number_of_pages(spark):
     pages = spark.createDataFrame([(i % 3, urls[i % 3]) for i in range(300)], "page_id long, url string")
     found = judge_urls(pages, [("block", "shop.test", f"/ads/{i}") for i in range(2)]).where("rule IS NULL")
     assert {r.verdict for r in found.collect()} == {"allow"}
+
+
+def test_deep_sections_have_verdicts_of_their_own(spark):
+    rows = [(i, f"http://shop.test/a/b/c/{'ads' if i % 2 else 'news'}/{i}") for i in range(40)]
+    rules = [("block" if i % 2 else "allow", "shop.test", f"/a/b/c/{'ads' if i % 2 else 'news'}/{i}") for i in range(10, 30)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
+    assert found and all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
