@@ -1,8 +1,7 @@
-"""Point-in-time jobs over timestamped product events.
+"""Point-in-time jobs over timestamped events and single plays.
 
-The same operators as for daily usage logs, at microsecond precision:
-backward as-of matching of purchases and strictly-earlier aggregates with a
-one-hour half-life decayed mean.
+Everything is compared to the microsecond: backward as-of matching of purchases,
+and strictly earlier aggregates with a decayed mean of one hour's half-life.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators.asof import asof_backward
-from lapse.operators.temporal import running_point_in_time
+from lapse.operators.histories import earlier_totals
 
 EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value")
 
@@ -57,29 +56,41 @@ def event_asof_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 def prior_event_features(events: DataFrame, half_life_seconds: float = 3600.0) -> DataFrame:
     """Per event: count, sum, mean and decayed mean of the user's strictly earlier events."""
-    main = events.select("event_id", "user_id", "ts")
-    out = running_point_in_time(
-        main,
-        events.select("user_id", "ts", "value"),
-        key="user_id",
-        main_date="ts",
-        aux_date="ts",
-        columns=["value"],
-        operations=["len", "sum_values", "mean", "ewm"],
-        half_lives=[half_life_seconds],
-        ewm_suffixes=["decay"],
-    )
+    out = earlier_totals(events.select("event_id", "user_id", "ts", "value"), "user_id", "ts", "value", half_life_seconds)
     return out.select(
         "event_id",
         "user_id",
         "ts",
-        F.col("value_len").alias("prior_events"),
-        F.col("value_sum_values").cast("double").alias("prior_value_sum"),
-        F.col("value_mean").alias("prior_value_mean"),
-        F.col("value_decay").alias("prior_value_decay_1h"),
+        F.col("n_earlier").alias("prior_events"),
+        F.col("sum_earlier").alias("prior_value_sum"),
+        F.col("mean_earlier").alias("prior_value_mean"),
+        F.col("decayed_earlier").alias("prior_value_decay_1h"),
     )
 
 
 def event_point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly-earlier aggregates of each event's user, with a one-hour decayed mean."""
     return prior_event_features(load_events(spark, folder))
+
+
+def event_features_by_hour_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """For every song playback: number, seconds and decayed mean of the user's strictly earlier ones.
+
+    Totals run inside hours and over one row per user and hour, so an account
+    with a large share of all playbacks is spread over many tasks.
+    """
+    plays = spark.read.parquet(f"{folder.rstrip('/')}/plays.parquet").select(
+        F.col("play_id").cast("bigint").alias("play_id"),
+        F.col("msno").cast("string").alias("msno"),
+        F.col("played_at").cast("timestamp").alias("played_at"),
+        F.col("secs_played").cast("double").alias("secs_played"),
+    )
+    return earlier_totals(plays, "msno", "played_at", "secs_played", half_life=3600.0).select(
+        "play_id",
+        "msno",
+        "played_at",
+        F.col("n_earlier").alias("prior_plays"),
+        F.col("sum_earlier").alias("prior_secs_sum"),
+        F.col("mean_earlier").alias("prior_secs_mean"),
+        F.col("decayed_earlier").alias("prior_secs_decay_1h"),
+    )
