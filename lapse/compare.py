@@ -11,7 +11,7 @@ import math
 from pathlib import Path
 
 TABLES = (
-    "transactions", "user_logs", "members_v3", "train", "events", "orders", "lineitem", "customer",
+    "transactions", "user_logs", "members_v3", "train", "plays", "events", "orders", "lineitem", "customer",
 )
 
 

@@ -14,17 +14,16 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 
-from lapse.operators.temporal import RUNNING_OPERATIONS, join_point_in_time, named_aggregates, running_point_in_time
+from lapse.operators.temporal import explode_lists, point_in_time
 from lapse.plans.survival import PREDICTION_TIMES, aalen_johansen, predict_incidence, time_grid
 
 
 class PointInTimeFeatures(Transformer):
     """Add ``{col}_{op}`` features of ``aux`` rows with the same key and an earlier date.
 
-    Operations in :data:`lapse.operators.temporal.RUNNING_OPERATIONS` use the
-    running-window strategy; any other named aggregate (e.g. ``median``)
-    switches to the join strategy.  ``ewm`` uses ``half_life`` (days for dates,
-    seconds for timestamps) and is named ``{col}_{suffix}``.
+    Takes any mix of the operations of :func:`lapse.operators.temporal.point_in_time`.
+    ``ewm`` uses ``half_life`` (days for dates, seconds for timestamps) and is
+    named ``{col}_{suffix}``.  Features that are lists are exploded into one row per element.
     """
 
     def __init__(
@@ -52,29 +51,19 @@ class PointInTimeFeatures(Transformer):
         self._outputs: list[str] | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if all(op in RUNNING_OPERATIONS for op in self.operations):
-            out = running_point_in_time(
-                dataset,
-                self.aux,
-                key=self.main_key,
-                main_date=self.main_date,
-                aux_date=self.aux_date,
-                columns=self.columns,
-                operations=self.operations,
-                half_lives=[self.half_life],
-                ewm_suffixes=[self.suffix],
-                aux_key=self.aux_key,
-            )
-        else:
-            out = join_point_in_time(
-                dataset,
-                self.aux,
-                self.main_key,
-                self.main_date,
-                self.aux_date,
-                named_aggregates(self.columns, self.operations),
-                aux_key=self.aux_key,
-            )
+        out = point_in_time(
+            dataset,
+            self.aux,
+            key=self.main_key,
+            main_date=self.main_date,
+            aux_date=self.aux_date,
+            columns=self.columns,
+            operations=self.operations,
+            half_lives=[self.half_life],
+            ewm_suffixes=[self.suffix],
+            aux_key=self.aux_key,
+        )
+        out = explode_lists(out, keep=dataset.columns)
         self._outputs = out.columns
         return out
 

@@ -8,7 +8,7 @@ one output row, even when several main rows share a key and date.
 
 Two strategies:
 
-``running`` (sum, sum_values, mean, count, len, null_count, min, max, ewm):
+``running`` (sum, sum_values, mean, count, len, null_count, min, max, first, last, ewm):
     The auxiliary rows are first reduced to one row per (key, day) with a
     grouped aggregate (partial aggregation before the shuffle, so a key with
     a huge number of rows is combined on the map side).  Main rows and these
@@ -22,6 +22,9 @@ Two strategies:
     with ``aux_date < main_date`` and grouped; the result is joined back to the
     main rows.  Cost grows with observations x history per key.
 
+:func:`point_in_time` takes any mix of operations and gives each to the cheaper
+strategy that can compute it.
+
 Time-decayed mean (``ewm``) with half-life ``h`` is the last value of the
 exponentially weighted recurrence over the history's dates holding a value,
 ``y_i = a_i x_i + (1 - a_i) y_(i-1)``, ``a_i = 1 - 2^(-(t_i - t_(i-1))/h)``,
@@ -41,7 +44,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUNNING_OPERATIONS = ("sum", "sum_values", "mean", "count", "len", "null_count", "min", "max", "ewm")
+RUNNING_OPERATIONS = ("sum", "sum_values", "mean", "count", "len", "null_count", "min", "max", "first", "last", "ewm")
 
 # Blocks of this many half-lives bound the exponents of the decayed mean.
 _BLOCK_HALF_LIVES = 128
@@ -81,7 +84,9 @@ def running_point_in_time(
     """Main rows plus features ``{col}_{op}`` computed over strictly earlier aux rows.
 
     ``operations`` come from :data:`RUNNING_OPERATIONS` (``sum`` is 0 when the
-    history holds only nulls, ``sum_values`` is null then); ``ewm`` produces one
+    history holds only nulls, ``sum_values`` is null then); ``first`` and ``last``
+    are the largest value on the history's first and last date, null if there is
+    none on that date; ``ewm`` produces one
     column per half-life (``{col}_{h}d`` or ``{col}_{suffix}``), half-lives in
     days for DATE columns and seconds for TIMESTAMP columns.  Features are
     ordered by operation, then column (and half-life for ``ewm``).
@@ -142,6 +147,10 @@ def running_point_in_time(
                 e = F.when(has_hist, hist - F.coalesce(n, F.lit(0)))
             elif op == "min":
                 e = F.min(f"_mn_{c}").over(upto)
+            elif op in ("first", "last"):
+                # A struct is not null even if its value is, so a day without values counts too.
+                day = F.when(F.col("_kind") == 1, F.struct(F.col(f"_mx_{c}").alias("value")))
+                e = (F.first if op == "first" else F.last)(day, ignorenulls=True).over(upto)["value"]
             else:
                 e = F.max(f"_mx_{c}").over(upto)
             feats[f"{c}_{op}"] = e
@@ -223,6 +232,9 @@ NAMED_AGGREGATES: dict[str, Callable[[str], Column]] = {
     "n_unique": lambda c: F.count_distinct(c) + F.max(F.col(c).isNull().cast("int")),
     "any": lambda c: F.bool_or(c),
     "all": lambda c: F.bool_and(c),
+    # These return lists.
+    "sort": lambda c: F.sort_array(F.collect_list(c)),
+    "unique": lambda c: F.sort_array(F.collect_set(c)),
 }
 
 
@@ -264,3 +276,56 @@ def named_aggregates(columns: Sequence[str], operations: Sequence[str]) -> dict[
         for c in columns:
             out[f"{c}_{op}"] = NAMED_AGGREGATES[op](c)
     return out
+
+
+def point_in_time(
+    main: DataFrame,
+    aux: DataFrame,
+    key: str,
+    main_date: str,
+    aux_date: str,
+    columns: Sequence[str],
+    operations: Sequence[str | tuple[str, Callable[[str], Column]]],
+    half_lives: Sequence[float] = (3.0,),
+    ewm_suffixes: Sequence[str] | None = None,
+    aux_key: str | None = None,
+) -> DataFrame:
+    """Main rows plus ``{col}_{op}`` of strictly earlier aux rows, for any mix of operations.
+
+    An operation is a name from :data:`RUNNING_OPERATIONS` or :data:`NAMED_AGGREGATES`,
+    or a pair of a new name and a function from a column name to an aggregate.  Those
+    that can be carried forward share one window; only the others, such as a median,
+    join observations with their history.  Features are ordered by operation, then column.
+    """
+    running = [op for op in operations if op in RUNNING_OPERATIONS]
+    others = [op for op in operations if op not in RUNNING_OPERATIONS]
+    names, out = {}, main
+    if running:
+        out = running_point_in_time(main, aux, key, main_date, aux_date, columns, running, half_lives, ewm_suffixes, aux_key)
+        rest = iter(out.columns[len(main.columns) :])
+        for op in running:
+            width = len(half_lives) if op == "ewm" else 1
+            names[op] = [next(rest) for _ in range(len(columns) * width)]
+    if others:
+        aggregates = {}
+        for op in others:
+            own = {f"{c}_{op[0]}": op[1](c) for c in columns} if isinstance(op, tuple) else named_aggregates(columns, [op])
+            names[op] = list(own)
+            aggregates |= own
+        needed = [aux_key or key, aux_date, *columns]
+        out = join_point_in_time(out, aux.select(*dict.fromkeys(needed)), key, main_date, aux_date, aggregates, aux_key)
+    return out.select(*main.columns, *[name for op in operations for name in names[op]])
+
+
+def explode_lists(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the list columns, which are found by their type and exploded in step.
+
+    Shorter lists are filled up with nulls; a row whose lists are all null or empty stays,
+    with nulls.  Columns named in ``keep`` are left as they are.
+    """
+    lists = [f.name for f in table.schema.fields if f.dataType.typeName() == "array" and f.name not in keep]
+    if not lists:
+        return table
+    together = F.arrays_zip(*[F.coalesce(F.col(c), F.array().cast(table.schema[c].dataType)).alias(c) for c in lists])
+    rows = table.withColumn("_element", F.explode_outer(together))
+    return rows.select(*[F.col(f"_element.{c}").alias(c) if c in lists else F.col(c) for c in table.columns])

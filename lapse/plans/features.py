@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.operators.asof import asof_backward
-from lapse.operators.temporal import join_point_in_time, running_point_in_time
+from lapse.operators.temporal import join_point_in_time, point_in_time, running_point_in_time
 from lapse.plans.observations import labelled_grid, labelled_uniform
-from lapse.plans.sessions import load_attributed_logs, load_sessions, load_valid_logs
+from lapse.plans.sessions import load_attributed_logs, load_clean_transactions, load_sessions, load_valid_logs
 from lapse.settings import DEFAULT_SETTINGS, LOG_COUNT_COLUMNS, StudySettings, job_dir
 
 FEATURE_OPERATIONS = ("sum", "mean", "ewm")
@@ -119,6 +119,25 @@ def point_in_time_user_stats(spark: SparkSession, folder: str, settings: StudySe
     return user_history_stats(grid, load_valid_logs(spark, folder), monthly=True)
 
 
+def payment_history_features(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What a user had paid before each labelled observation, in any session.
+
+    Totals, medians, the first and last day's values and a mean that fades with a
+    half-life of 30 days, for plan length, amount and cancellation.
+    """
+    grid = labelled_grid(load_sessions(spark, folder, settings), settings).select("msno", "session_id", "observation_date", "churn")
+    return point_in_time(
+        grid,
+        load_clean_transactions(spark, folder, settings),
+        key="msno",
+        main_date="observation_date",
+        aux_date="transaction_date",
+        columns=("payment_plan_days", "actual_amount_paid", "is_cancel"),
+        operations=("sum", "median", "first", "last", "ewm"),
+        half_lives=(30.0,),
+    )
+
+
 def last_log_before_observation(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The user's latest listening day strictly before each observation and its gap."""
     grid = labelled_grid(load_sessions(spark, folder, settings), settings).select("msno", "session_id", "observation_date")

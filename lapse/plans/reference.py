@@ -772,3 +772,111 @@ SELECT payment_plan_days, t AS time, CAST(n AS BIGINT) AS at_risk, CAST(d AS BIG
 FROM ev WINDOW w AS (PARTITION BY payment_plan_days ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 REFERENCE_SQL["session_survival_by_plan"] = SESSION_SURVIVAL_BY_PLAN
+
+INCIDENCE_BY_CHURN_CAUSE = f"""WITH {SESSIONS_CTE},
+recs AS (
+  SELECT CAST(duration AS DOUBLE) AS t, churn, EXISTS (
+    SELECT 1 FROM flags f WHERE f.msno = s.msno AND f.session = s.session AND f.transaction_date = s.max_transaction_date AND f.is_cancel = 1
+  ) AS cancelled
+  FROM sessions s WHERE duration > 0
+),
+ev AS (
+  SELECT e.t, (SELECT count(*) FROM recs r WHERE r.t >= e.t) AS n, count(*) AS d,
+    count(*) FILTER (cancelled) AS d_cancelled, count(*) FILTER (NOT cancelled) AS d_lapsed
+  FROM recs e WHERE churn GROUP BY e.t
+),
+surv AS (SELECT *, product(1 - d / n) OVER (ORDER BY t) AS survival FROM ev),
+prev AS (SELECT *, COALESCE(lag(survival) OVER (ORDER BY t), 1.0) AS s0 FROM surv)
+SELECT t AS time, 'cancelled' AS cause, n AS at_risk, d_cancelled AS events, survival, sum(s0 * d_cancelled / n) OVER (ORDER BY t) AS incidence FROM prev
+UNION ALL
+SELECT t, 'lapsed', n, d_lapsed, survival, sum(s0 * d_lapsed / n) OVER (ORDER BY t) FROM prev"""
+
+COHORT_RETENTION = f"""WITH {SESSIONS_CTE},
+alive AS (SELECT * FROM sessions WHERE duration > 0),
+users AS (SELECT msno, CAST(date_trunc('month', min(session_start_date)) AS DATE) AS cohort_month FROM alive GROUP BY msno),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM users GROUP BY cohort_month),
+months AS (
+  SELECT cohort_month, cohort_users, CAST(unnest(generate_series(CAST(cohort_month AS TIMESTAMP) + INTERVAL 1 MONTH,
+    CAST({END} AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS d
+  FROM sizes
+),
+there AS (
+  SELECT m.cohort_month, m.d, count(DISTINCT a.msno) AS retained
+  FROM months m JOIN users u ON u.cohort_month = m.cohort_month
+  JOIN alive a ON a.msno = u.msno AND a.session_start_date <= m.d AND m.d < a.session_end_date
+  GROUP BY m.cohort_month, m.d
+)
+SELECT m.cohort_month, date_diff('month', m.cohort_month, m.d) AS months_since, m.cohort_users,
+  COALESCE(t.retained, 0) AS retained_users, COALESCE(t.retained, 0) / m.cohort_users AS retention
+FROM months m LEFT JOIN there t ON t.cohort_month = m.cohort_month AND t.d = m.d"""
+
+_PAID = ("payment_plan_days", "actual_amount_paid", "is_cancel")
+
+# Days of payments with the day before that has a value, paired with every later observation.
+_PAYMENT_PAIRS = f"""WITH {GRID_CTE},
+days AS (
+  SELECT msno, transaction_date AS day, {', '.join(f'min({c}) AS x_{c}, max({c}) AS y_{c}' for c in _PAID)}
+  FROM clean GROUP BY msno, transaction_date
+),
+lagged AS (
+  SELECT *, {', '.join(f'lag(CASE WHEN x_{c} IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY msno ORDER BY day) AS p_{c}' for c in _PAID)}
+  FROM days
+),
+points AS (SELECT DISTINCT msno, observation_date FROM grid),
+pairs AS (
+  SELECT p.observation_date, l.*,
+    {', '.join(f'max(CASE WHEN x_{c} IS NOT NULL THEN day END) OVER (PARTITION BY l.msno, p.observation_date) AS n_{c}' for c in _PAID)}
+  FROM points p JOIN lagged l ON l.msno = p.msno AND l.day < p.observation_date
+)"""
+
+
+def _faded(c: str) -> str:
+    return (
+        f"sum(x_{c} * (power(2.0, -date_diff('day', day, n_{c}) / 30) - "
+        f"COALESCE(power(2.0, -date_diff('day', p_{c}, n_{c}) / 30), 0)))"
+    )
+
+
+PAYMENT_HISTORY_FEATURES = f"""{_PAYMENT_PAIRS},
+by_day AS (
+  SELECT msno, observation_date, {', '.join(f'arg_min(struct_pack(v := y_{c}), day).v AS {c}_first, arg_max(struct_pack(v := y_{c}), day).v AS {c}_last, {_faded(c)} AS {c}_30d' for c in _PAID)}
+  FROM pairs GROUP BY msno, observation_date
+),
+by_payment AS (
+  SELECT p.msno, p.observation_date, {', '.join(f'CAST(COALESCE(sum({c}), 0) AS BIGINT) AS {c}_sum, median({c}) AS {c}_median' for c in _PAID)}
+  FROM points p JOIN clean c ON c.msno = p.msno AND c.transaction_date < p.observation_date
+  GROUP BY p.msno, p.observation_date
+)
+SELECT g.msno, g.session_id, g.observation_date, g.churn_label AS churn,
+  {', '.join(f'{c}_{op}' for op in ('sum', 'median', 'first', 'last', '30d') for c in _PAID)}
+FROM grid g
+LEFT JOIN by_day d ON d.msno = g.msno AND d.observation_date = g.observation_date
+LEFT JOIN by_payment b ON b.msno = g.msno AND b.observation_date = g.observation_date"""
+
+EVENT_FEATURES_BY_HOUR_BUCKET = """WITH moments AS (
+  SELECT msno, played_at AS t, count(*) AS n, sum(secs_played) AS s, count(secs_played) AS c, min(secs_played) AS x
+  FROM plays WHERE msno IS NOT NULL AND played_at IS NOT NULL GROUP BY msno, played_at
+),
+lagged AS (
+  SELECT *, lag(CASE WHEN x IS NOT NULL THEN t END IGNORE NULLS) OVER (PARTITION BY msno ORDER BY t) AS p FROM moments
+),
+pairs AS (
+  SELECT m.msno, m.t AS moment, l.*, max(CASE WHEN l.x IS NOT NULL THEN l.t END) OVER (PARTITION BY m.msno, m.t) AS latest
+  FROM moments m JOIN lagged l ON l.msno = m.msno AND l.t < m.t
+),
+feats AS (
+  SELECT msno, moment, CAST(sum(n) AS BIGINT) AS n, sum(s) AS s, sum(s) / nullif(sum(c), 0) AS mean,
+    sum(x * (power(2.0, -(epoch_us(latest) - epoch_us(t)) / 3600e6) - COALESCE(power(2.0, -(epoch_us(latest) - epoch_us(p)) / 3600e6), 0))) AS decayed
+  FROM pairs GROUP BY msno, moment
+)
+SELECT p.play_id, p.msno, p.played_at, f.n AS prior_plays, f.s AS prior_secs_sum, f.mean AS prior_secs_mean, f.decayed AS prior_secs_decay_1h
+FROM plays p LEFT JOIN feats f ON f.msno = p.msno AND f.moment = p.played_at"""
+
+REFERENCE_SQL.update(
+    {
+        "incidence_by_churn_cause": INCIDENCE_BY_CHURN_CAUSE,
+        "cohort_retention": COHORT_RETENTION,
+        "payment_history_features": PAYMENT_HISTORY_FEATURES,
+        "event_features_by_hour_bucket": EVENT_FEATURES_BY_HOUR_BUCKET,
+    }
+)

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.plans.observations import training_table
-from lapse.plans.sessions import load_sessions
+from lapse.plans.sessions import load_clean_transactions, load_sessions
 from lapse.settings import DEFAULT_SETTINGS, StudySettings
 
 PREDICTION_TIMES = (30.0, 90.0, 180.0, 365.0)
 
+#: How a churned session ends: by a cancellation on its last payment day, or without one.
+CHURN_CAUSES = ("cancelled", "lapsed")
+
 
 def survival_records(sessions: DataFrame) -> DataFrame:
     """Positive-length sessions as (event, duration) with the packed target struct."""
@@ -75,6 +78,45 @@ def aalen_johansen(records: DataFrame, strata: Sequence[str] = ("is_auto_renew",
     return ev.select(*keys, "time", "at_risk", F.col("events").cast("bigint").alias("events"), "survival", "incidence")
 
 
+def competing_incidence(records: DataFrame, causes: Sequence[str], strata: Sequence[str] = ()) -> DataFrame:
+    """Incidence of each cause over time, where any of them ends a record.
+
+    ``records`` has ``duration`` and ``cause``, null for censored ones.  All causes
+    share one survival curve, so at each time survival and incidences add up to 1.
+    One row per stratum, event time and cause, also where that cause has no events.
+    """
+    keys = list(strata)
+    ended = records.withColumn("event", F.col("cause").isNotNull().cast("int"))
+    # The curve runs over distinct durations, at most one row per day of the study and stratum.
+    curve = aalen_johansen(ended.withColumn("_all", F.lit(1)), ["_all", *keys])
+    before = Window.partitionBy("_all", *keys).orderBy("time")
+    curve = curve.withColumn("_free", F.coalesce(F.lag("survival").over(before), F.lit(1.0)))
+    each = records.where("cause IS NOT NULL").groupBy(*keys, F.col("duration").alias("time")).pivot("cause", list(causes)).count()
+    same = (F.col("c.time") == F.col("e.time")) if not keys else (F.col("c.time") == F.col("e.time")) & F.expr(
+        " AND ".join(f"c.`{k}` <=> e.`{k}`" for k in keys)
+    )
+    joined = curve.alias("c").join(each.alias("e"), same)
+    per_cause = F.explode(F.array(*[F.struct(F.lit(c).alias("cause"), F.coalesce(F.col(f"e.`{c}`"), F.lit(0)).alias("n")) for c in causes]))
+    rows = joined.select("c.*", per_cause.alias("k"))
+    upto = Window.partitionBy("_all", *keys, "k.cause").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    incidence = F.sum(F.col("_free") * F.col("k.n") / F.col("at_risk")).over(upto)
+    return rows.select(*keys, "time", "k.cause", "at_risk", F.col("k.n").alias("events"), "survival", incidence.alias("incidence"))
+
+
+def churn_causes(sessions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Positive-length sessions as ``duration`` and ``cause`` of churn (null if they did not churn)."""
+    cancelled = payments.where("is_cancel = 1").select("msno", F.col("transaction_date").alias("max_transaction_date"), F.lit(True).alias("_cancelled")).distinct()
+    cause = F.when(F.col("churn"), F.when(F.col("_cancelled"), CHURN_CAUSES[0]).otherwise(CHURN_CAUSES[1]))
+    joined = sessions.where(F.col("duration") > 0).join(cancelled, ["msno", "max_transaction_date"], "left")
+    return joined.select(F.col("duration").cast("double").alias("duration"), cause.alias("cause"))
+
+
+def incidence_by_churn_cause(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many subscribers had left by cancelling, and how many by letting membership lapse, over session time."""
+    payments = load_clean_transactions(spark, folder, settings)
+    return competing_incidence(churn_causes(load_sessions(spark, folder, settings), payments), CHURN_CAUSES)
+
+
 def cumulative_incidence(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Churn incidence and survival over session time, by auto-renewal of the first payment."""
     return aalen_johansen(survival_records(load_sessions(spark, folder, settings)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapse.operators.attribution import attribute_logs, parse_logs
 from lapse.operators.sessions import clean_transactions, sessionize
-from lapse.operators.temporal import running_point_in_time
+from lapse.operators.temporal import explode_lists, point_in_time, running_point_in_time
 from lapse.plans.features import session_features
 from lapse.plans.observations import labelled_grid
 from tests.fixtures import logs, transactions
@@ -105,3 +105,25 @@ def test_plan_has_no_python_udf_or_cartesian_product(sessions, attributed):
     plan = session_features(grid, attributed)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_any_mix_of_operations_in_one_join(spark):
+    rows = [(1, 4.0), (1, None), (3, None), (4, 2.0), (4, 6.0), (9, 1.0)]
+    aux = spark.createDataFrame([("k", D(2016, 1, d), v) for d, v in rows], "key string, date date, x double")
+    main = spark.createDataFrame([(k, D(2016, 1, d)) for k, d in [("k", 1), ("k", 4), ("k", 4), ("k", 20), ("z", 5), (None, 5)]], "key string, obs date")
+    spread = ("spread", lambda c: F.max(c) - F.min(c))
+    out = point_in_time(main, aux, "key", "obs", "date", ["x"], ["last", "median", "first", "ewm", spread, "sum"], [2.0])
+    assert out.columns == ["key", "obs", "x_last", "x_median", "x_first", "x_2d", "x_spread", "x_sum"]
+    got = sorted((r.key or "", r.obs.day, *r[2:]) for r in out.collect())
+    none = (None,) * 6
+    full = (1.0, 3.0, 4.0, pytest.approx(_recurrence([(1, 4.0), (4, 2.0), (9, 1.0)], 2.0)), 5.0, 13.0)
+    assert got == [("", 5, *none), ("k", 1, *none), ("k", 4, None, 4.0, 4.0, 4.0, 0.0, 4.0), ("k", 4, None, 4.0, 4.0, 4.0, 0.0, 4.0), ("k", 20, *full), ("z", 5, *none)]
+
+
+def test_list_features_are_found_by_type_and_exploded_together(spark):
+    aux = spark.createDataFrame([("k", D(2016, 1, d), v) for d, v in [(1, 4.0), (2, 2.0), (3, 4.0)]], "key string, date date, x double")
+    main = spark.createDataFrame([("k", D(2016, 1, 9), ["own"]), ("z", D(2016, 1, 9), None)], "key string, obs date, tags array<string>")
+    out = explode_lists(point_in_time(main, aux, "key", "obs", "date", ["x"], ["sort", "unique", "sum"]), keep=["tags"])
+    got = [tuple(r) for r in out.orderBy("key", "x_sort").drop("obs").collect()]
+    assert got == [("k", ["own"], 2.0, 2.0, 10.0), ("k", ["own"], 4.0, 4.0, 10.0), ("k", ["own"], 4.0, None, 10.0), ("z", None, None, None, None)]
+    assert explode_lists(aux) is aux
