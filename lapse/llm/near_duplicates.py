@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
 from lapse.llm.storage import keep, read_table
+from lapse.llm.vectors import runs
 from lapse.llm.words import blocks, distinct_per_text, hashes, mix, shingles, words
 
 SIMILARITY = 0.8
@@ -30,11 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 #: Standard errors by which a signature may underrate a pair that is then still compared exactly.
 MARGIN = 4
-#: Growth of the number of texts per bucket that are compared with all others, from pass to pass.
-CENTRES = 256
-
-#: Coordinates of the longer signatures whose last bits are compared inside joins.
-BITS = 1024
+#: Texts of one bucket that a task compares with all others at once.
+BLOCK_TEXTS = 512
 
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
 
@@ -135,26 +133,6 @@ def signatures(documents: DataFrame, weighted: bool = False, bands: int = BANDS,
     return texts_by_node(documents).mapInArrow(run, schema)
 
 
-def last_bits(texts: DataFrame, weighted: bool) -> DataFrame:
-    """``node``, ``weight`` and ``bits``: the last bits of a signature of ``BITS`` coordinates."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, keys, weights, bounds in weighted_shingles(batch.column("text"), weighted):
-                n = len(bounds) - 1
-                # A few texts at a time: each takes thousands of darts.
-                for i in range(0, n, 100):
-                    part = bounds[i : min(i + 100, n) + 1]
-                    names = dart_signatures(keys, weights, part, BITS)
-                    bits = np.packbits((names & 1).astype(np.uint8), axis=1).view(np.int64)
-                    total = np.diff(np.concatenate([[0], np.cumsum(weights)])[part])
-                    at = np.arange(len(bits) + 1, dtype=np.int32) * (BITS // 64)
-                    columns = [batch.column("node").slice(first + i, len(bits)), pa.array(total), pa.ListArray.from_arrays(pa.array(at), pa.array(bits.ravel()))]
-                    yield pa.record_batch(columns, names=["node", "weight", "bits"])
-
-    return texts.select("node", "text").mapInArrow(run, "node long, weight long, bits array<long>")
-
-
 def texts_by_node(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
@@ -210,77 +188,139 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, weighte
     return found.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
+class Bucket:
+    """Texts of one bucket, or of one block of a large one, that others are compared with."""
+
+    def __init__(self, parts: list[pa.RecordBatch], bucket: int, weighted: bool):
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        self.nodes, self.groups = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
+        self.buckets, self.sketches = bucket_matrix(rows["buckets"].combine_chunks()), sketch_matrix(rows["sketch"])
+        self.band = int((self.buckets[0] == bucket).argmax())
+        sets = list(shingle_sets(rows["text"].combine_chunks(), weighted))
+        self.totals = np.array([w.sum() for _, w in sets])
+        keys = np.concatenate([k for k, _ in sets])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.weights = keys[order], np.concatenate([w for _, w in sets])[order]
+        self.owners = np.repeat(np.arange(len(sets)), [len(k) for k, _ in sets])[order]
+
+    def likely(self, group: int, buckets: np.ndarray, sketch: np.ndarray, total: int, similarity: float) -> np.ndarray:
+        """Texts of other groups that first meet this one here, and whose weight and signature allow the similarity."""
+        others = self.groups != group
+        others &= np.minimum(self.totals, total) >= similarity * np.maximum(self.totals, total) - 1e-9
+        others &= ~(self.buckets[:, : self.band] == buckets[: self.band]).any(axis=1)
+        rows, free = len(sketch) // len(buckets), len(sketch) * (len(buckets) - 1) // len(buckets)
+        if free and others.any():
+            alike = ((self.sketches[others] == sketch).sum(axis=1) - rows) / free
+            others[others] = alike >= similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / free)
+        return others
+
+    def common(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weight that each text's shingles share with these."""
+        first, last = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        counts = last - first
+        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
+        return np.bincount(self.owners[at], np.minimum(self.weights[at], np.repeat(weights, counts)), len(self.nodes))
+
+
+def bucket_matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def sketch_matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def shingle_sets(texts: pa.Array, weighted: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingles of each text with their weights."""
+    for _, keys, weights, bounds in weighted_shingles(texts, weighted):
+        yield from ((keys[i:j], weights[i:j]) for i, j in zip(bounds, bounds[1:]))
+
+
+def connecting_links(members: DataFrame, similarity: float, weighted: bool) -> DataFrame:
+    """Links ``a``, ``b`` between texts of different groups that share a bucket, as many as connect the groups.
+
+    ``members`` has ``bucket``, its ``size``, ``main`` (its largest group), ``node``, ``component``,
+    ``buckets``, ``sketch`` and ``text``.  All texts outside the main group are compared with
+    all others, exactly and inside a task; two texts that share several buckets meet in the first only.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, parts, block = None, [], None
+        for (bucket, part, asks), batch in runs(batches, ["bucket", "part", "asks"]):
+            if (bucket, part) != key:
+                key, parts, block = (bucket, part), [], None
+            if not asks:
+                parts.append(batch)
+                continue
+            if not parts:
+                continue
+            block = block or Bucket(parts, bucket, weighted)
+            links = []
+            own = zip(batch.column("node").to_pylist(), batch.column("component").to_pylist(), bucket_matrix(batch.column("buckets")), sketch_matrix(batch.column("sketch")))
+            merged = {}
+            for (node, group, buckets, sketch), (keys, weights) in zip(own, shingle_sets(batch.column("text"), weighted)):
+                while group in merged:
+                    group = merged[group]
+                likely = block.likely(group, buckets, sketch, weights.sum(), similarity)
+                if not likely.any():
+                    continue
+                common = block.common(keys, weights)
+                found = np.flatnonzero(likely & (common >= similarity * (block.totals + weights.sum() - common) - 1e-9))
+                for other, at in zip(*np.unique(block.groups[found], return_index=True)):
+                    links.append((node, int(block.nodes[found[at]])))
+                    block.groups[block.groups == other] = group
+                    merged[int(other)] = group
+            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    columns = ["node", "component", "buckets", "sketch", "text"]
+    there = members.select("bucket", F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int").alias("part"), F.lit(0).alias("asks"), *columns)
+    asking = members.where("component != main").select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("part"), F.lit(1).alias("asks"), *columns)
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = there.union(asking).repartition(tasks, "bucket", "part").sortWithinPartitions("bucket", "part", "asks")
+    return together.mapInArrow(run, "a long, b long")
+
+
 def text_classes(documents: DataFrame, similarity: float, weighted: bool, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
     """All documents as ``doc_id`` and ``node``, and for each node the ``doc_id`` and ``node`` that its class keeps.
 
     In a bucket of candidates, all are first compared with the one that shares
-    the most buckets with others.  What
-    that leaves unconnected is compared in passes with ever more members, until
-    every two members are connected or were compared; members of one class are
-    never compared again.  So a large group of copies costs one comparison each,
-    and no link is lost.
+    the most buckets with others, which connects most near copies with one
+    comparison each.  Where that leaves several groups in a bucket, its texts are
+    compared inside tasks, which return only the links that connect groups.
     """
     signed = keep(signatures(documents, weighted, bands, rows), "signatures")
     nodes = signed.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "buckets", "sketch", "weight")).alias("first")).select("node", "first.*")
     nodes = keep(nodes, "nodes")
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    draw = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 40)) / float(1 << 40)
-    members = keep(members.join(sizes, "bucket").withColumn("place", draw * F.col("size")), "members")
+    members = keep(members.join(sizes, "bucket"), "members")
     # Whoever shares the most is likely the text that others were copied from.
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     centres = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"))
 
-    # Last bits differ in half of the coordinates that differ.
-    chance = (1 - similarity) / 2
-    most = BITS * chance + MARGIN * math.sqrt(BITS * chance * (1 - chance))
-    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x")[i])) for i in range(BITS // 64)), F.lit(0))
-    alike = near_in_weight("weight", "w", similarity) & (differing <= most)
-
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     pairs = members.join(centres, "bucket").where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    likely = keep(likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity, rows), "pairs")
+    likely = likely_pairs(pairs.select(*ordered).distinct(), nodes, similarity, rows)
     # Only texts that share a bucket are ever read again.
     chosen = shared.join(nodes, "node").select("node", F.col("doc_id").alias("chosen"))
     texts = texts_by_node(documents).join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen")))
     texts = keep(texts.select("node", "text").dropDuplicates(["node"]), "texts")
-    links, labels, compared, reach = None, None, 0, 1
-    while True:
-        if not likely.isEmpty():
-            new = keep(similar_pairs(likely, texts, similarity, weighted), "new-links")
-            if not new.isEmpty():
-                links = new if links is None else links.union(new)
-                labels = connected_components(links)
-        labelled = members if labels is None else members.join(labels, "node", "left")
-        component = F.col("node") if labels is None else F.coalesce("component", "node")
-        labelled = labelled.select("bucket", "node", "size", "place", component.alias("component"))
-        groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        mixed = groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main"))
-        unsettled = labelled.join(mixed.where("groups > 1"), "bucket").where(F.col("size") > reach)
-        if unsettled.isEmpty():
-            break
-        # Members placed below ``compared`` have been compared with all others of their bucket.
-        unsettled = keep(unsettled.where(F.col("place") >= compared), "members")
-        if compared == 0:
-            bits = keep(last_bits(texts.join(unsettled.select("node").distinct(), "node"), weighted), "bits")
-        unsettled = unsettled.join(bits, "node")
-        centres = unsettled.where(F.col("place") < reach * CENTRES).select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"),
-            F.col("bits").alias("x"), F.col("weight").alias("w"),
-        )
-        small = unsettled.where("component != main").select("bucket", F.col("node").alias("b"), "component", "bits", "weight")
-        large = unsettled.where("component = main").select("bucket", F.col("node").alias("b"), "component", "bits", "weight")
-        pairs = small.join(centres, "bucket").where(alike & F.expr("component != other")).select("a", "b")
-        pairs = pairs.union(large.join(centres.where("not in_main"), "bucket").where(alike).select("a", "b"))
-        likely = keep(pairs.where("a != b").select(*ordered).distinct(), "pairs")
-        reach *= CENTRES
-        compared = reach
-
-    if labels is not None:
-        nodes = nodes.join(labels, "node", "left")
-    else:
-        nodes = nodes.withColumn("component", F.col("node"))
-    nodes = nodes.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    links = keep(similar_pairs(likely, texts, similarity, weighted), "links")
+    labels = connected_components(links)
+
+    labelled = members.join(labels, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main"))
+    # A bucket of two has been compared.
+    open_members = keep(labelled.where("size > 2").join(mixed.where("groups > 1").drop("groups"), "bucket"), "open-members")
+    if not open_members.isEmpty():
+        described = open_members.join(nodes.select("node", "buckets", "sketch"), "node").join(texts, "node")
+        more = keep(connecting_links(described, similarity, weighted), "links")
+        if not more.isEmpty():
+            labels = connected_components(links.union(more))
+
+    nodes = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("node").alias("kept_node")))
     kept = nodes.groupBy("component").agg(first.alias("kept")).select("component", "kept.kept_id", "kept.kept_node")
     return signed.select("doc_id", "node"), nodes.join(kept, "component").select("node", "kept_id", "kept_node")

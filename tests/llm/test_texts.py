@@ -65,6 +65,30 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert [r.class_id for r in found] == [0]
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_half_similar_texts_keep_all_links(spark, monkeypatch, weighted):
+    # Every text shares buckets with many others; some are similar enough and some are not.
+    rng = random.Random(11)
+    base = sentence(rng, 120).split() * (2 if weighted else 1)
+    copies = [list(base) for _ in range(160)]
+    for words in copies:
+        for at in rng.sample(range(len(words)), rng.randint(1, 9)):
+            words[at] = f"new{rng.randrange(10**6)}"
+    rows = [(i, " ".join(words)) for i, words in enumerate(copies)]
+    sets = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in copies]
+    if not weighted:
+        sets = [Counter(set(s)) for s in sets]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if (sets[i] & sets[j]).total() >= 0.8 * (sets[i] | sets[j]).total() and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    monkeypatch.setattr("lapse.llm.near_duplicates.BLOCK_TEXTS", 50)
+    found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows), weighted=weighted).collect()}
+    assert found == dict(enumerate(group)) and 20 < len(set(group)) < 150
+
+
 def test_edits_follow_the_next_document(spark, texts):
     rows = [(i, t) for i, t in dict(texts).items() if i is not None]
     found = {r.doc_id: r for r in compare_edits(frame(spark, rows)).collect()}
