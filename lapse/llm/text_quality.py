@@ -91,6 +91,17 @@ class QualityModel:
         return scores
 
 
+def main_directions(rows: np.ndarray, number: int, passes: int = 10) -> np.ndarray:
+    """Orthogonal columns that span where the rows vary most, without a matrix of all pairs of columns."""
+    number = min(number, rows.shape[1])
+    start = np.random.Generator(np.random.PCG64(5)).standard_normal((rows.shape[1], min(number + 32, rows.shape[1])))
+    span = np.linalg.qr(start.astype(np.float32))[0]
+    for _ in range(passes):
+        span = np.linalg.qr(rows.T @ (rows @ span))[0]
+    _, _, turned = np.linalg.svd(rows @ span, full_matrices=False)
+    return np.ascontiguousarray(span @ turned[:number].T)
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, each: int = SAMPLE) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) with at most ``each`` documents per value.
 
@@ -100,25 +111,35 @@ def fit_quality(documents: DataFrame, labels: DataFrame, each: int = SAMPLE) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                rows = [row.tobytes() for row in terms(block).astype(np.float32)]
-                yield pa.RecordBatch.from_pydict({"terms": rows, "label": batch.column("label").slice(block.first, block.size)})
+                found = terms(block)
+                some = [np.flatnonzero(row) for row in found]
+                yield pa.RecordBatch.from_pydict({
+                    "columns": [at.astype(np.uint16).tobytes() for at in some],
+                    "counts": [row[at].tobytes() for row, at in zip(found, some)],
+                    "label": batch.column("label").slice(block.first, block.size),
+                })
 
     sample = labelled_sample(documents, labels, "quality", each)
-    rows = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(run, "terms binary, label int").toArrow()
+    rows = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(run, "columns binary, counts binary, label int").toArrow()
     width = SHAPE_TERMS + WORD_TERMS
     usual = labels.where(F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
     usual = 0.5 if usual is None else float(usual)
     if not rows.num_rows:
         return QualityModel(np.ones(width, np.float32), np.zeros((width, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), usual)
-    counts = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, width)
-    counts = counts[order := np.lexsort((counts @ np.arange(1, width + 1), rows["label"].to_numpy()))]
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    scaled = np.log1p(counts) * weights
-    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-12)
-    _, vectors = np.linalg.eigh((scaled.T @ scaled).astype(np.float32))
-    model = QualityModel(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS]), np.zeros(0), np.zeros(0), usual)
-    model.vectors, model.labels = model.place(counts), rows["label"].to_numpy()[order].astype(float)
-    return model
+    # The order of the sample must not matter, so rows are sorted by what they hold.
+    rows = rows.sort_by([(c, "ascending") for c in ("label", "columns", "counts")])
+    found = np.zeros((rows.num_rows, width), np.float32)
+    for row, columns, counts in zip(found, rows["columns"], rows["counts"]):
+        row[np.frombuffer(columns.as_py(), np.uint16)] = np.frombuffer(counts.as_py(), np.float32)
+    weights = np.log((1 + len(found)) / (1 + np.count_nonzero(found, axis=0))).astype(np.float32) + 1
+    # The matrix is the largest thing here, so it is changed in place.
+    np.log1p(found, out=found)
+    found *= weights
+    found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
+    space = main_directions(found, DIMENSIONS)
+    vectors = found @ space
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return QualityModel(weights, space, vectors, rows["label"].to_numpy().astype(float), usual)
 
 
 def _with_model(model: QualityModel, documents: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray]:
