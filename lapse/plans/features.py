@@ -207,57 +207,41 @@ def refresh_features(
     table: str,
     settings: StudySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Merge the newest month's observation features into a feature table.
+    """Add the newest month's observation features to a feature table; return them as stored.
 
-    The feature table is a Parquet dataset partitioned by
-    ``observation_date``.  Only the partition of the newest date is computed
-    and overwritten (dynamic partition overwrite), so earlier months are left
-    untouched and a rerun for the same month rewrites identical rows.
-    Returns the rows of the newest month as stored.
+    The feature table is a Parquet dataset partitioned by ``observation_date``.
+    Only the newest date, and dates that the table does not have yet, are computed and
+    written (dynamic partition overwrite).  Earlier months are left untouched,
+    and a rerun for the same month rewrites identical rows.
     """
     sessions = load_sessions(spark, folder, settings, reused=True)
     grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date", "churn")
-    newest = grid.agg(F.max("observation_date")).first()[0]
-    if newest is None:
-        return spark.read.parquet(table).limit(0) if _exists(spark, table) else grid.limit(0)
-    month_rows = grid.where(F.col("observation_date") == F.lit(newest))
-    # Only logs of sessions observed this month can contribute.
+    dates = {r[0] for r in grid.select("observation_date").distinct().collect()}
+    stored = spark.read.parquet(table) if _has_partitions(spark, table, "observation_date") else None
+    if not dates:
+        return grid.limit(0) if stored is None else stored.limit(0)
+    newest = max(dates)
+    if stored is not None:
+        dates -= {r[0] for r in stored.select("observation_date").distinct().collect()}
+    rows = grid.where(F.col("observation_date").isin(sorted(dates | {newest})))
+    # Only logs of sessions observed on these dates can contribute.
     logs = load_attributed_logs(spark, folder, settings, sessions).join(
-        month_rows.select("session_id").distinct(), "session_id", "left_semi"
+        rows.select("session_id").distinct(), "session_id", "left_semi"
     ).where(F.col("date") < F.lit(newest))
-    feats = session_features(month_rows, logs)
-    with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        feats.write.mode("overwrite").partitionBy("observation_date").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
+    feats = session_features(rows, logs)
+    feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("observation_date").parquet(table)
     return spark.read.parquet(table).where(F.col("observation_date") == F.lit(newest))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def build_feature_table_before_newest(
-    spark: SparkSession, folder: str, table: str, settings: StudySettings = DEFAULT_SETTINGS
-) -> None:
-    """Write the feature table for every observation date except the newest."""
-    sessions = load_sessions(spark, folder, settings, reused=True)
-    grid = labelled_grid(sessions, settings).select("msno", "session_id", "observation_date", "churn")
-    newest = grid.agg(F.max("observation_date")).first()[0]
-    logs = load_attributed_logs(spark, folder, settings, sessions)
-    earlier = grid.where(F.col("observation_date") < F.lit(newest)) if newest is not None else grid
-    session_features(earlier, logs).write.mode("overwrite").partitionBy("observation_date").parquet(table)
+def _has_partitions(spark: SparkSession, table: str, column: str) -> bool:
+    """Whether a partitioned table holds any rows; a write that was stopped leaves a folder without any."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{column}=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 def monthly_feature_refresh(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Build the feature table up to the month before the newest, then add the newest month."""
-    table = job_dir(spark, "temporal_features", folder)
-    build_feature_table_before_newest(spark, folder, table, settings)
-    out = refresh_features(spark, folder, table, settings)
+    """Add the newest month to the stored feature table, which the first run builds as a whole."""
+    out = refresh_features(spark, folder, job_dir(spark, "temporal_features", folder), settings)
     return out.select(
         "session_id", "observation_date",
         "num_100_sum", "num_100_mean", "num_100_3d", "num_unq_sum", "num_unq_mean", "num_unq_3d",

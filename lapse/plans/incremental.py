@@ -27,24 +27,26 @@ from lapse.sources.raw import read_raw
 def merge_batch(
     spark: SparkSession,
     raw_batch: DataFrame,
-    batch: int,
+    name: str,
     root: str,
-    previous: str | None,
+    earlier: list[str],
     settings: StudySettings = DEFAULT_SETTINGS,
 ) -> str:
-    """Merge one batch of raw payments; return the path of the new table version."""
+    """Merge one batch of raw payments into those named ``earlier``; return the path of the new table version.
+
+    A name stands for a batch and all that came before it, so what belongs to
+    other payments than the current ones is never read.
+    """
     kept, bad = clean_transactions(raw_batch, settings)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
-    day_rows(kept, settings).write.mode("overwrite").parquet(f"{root}/days/batch={batch}")
-    stored = spark.read.parquet(f"{root}/days").where(F.col("batch") <= batch).drop("batch")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+    day_rows(kept, settings).write.mode("overwrite").parquet(f"{root}/days/{name}")
+    stored = spark.read.parquet(*[f"{root}/days/{n}" for n in [*earlier, name]])
     touched = kept.select("msno").distinct()
     fresh = sessions_from_days(day_windows(merge_day_rows(stored.join(touched, "msno", "left_semi")), settings), settings)
-    fresh = fresh.select(*SESSION_TABLE_COLUMNS)
-    if previous is None:
-        table = fresh
-    else:
-        table = spark.read.parquet(previous).join(touched, "msno", "left_anti").unionByName(fresh)
-    version = f"{root}/versions/batch={batch}"
+    table = fresh.select(*SESSION_TABLE_COLUMNS)
+    if earlier:
+        table = spark.read.parquet(f"{root}/versions/{earlier[-1]}").join(touched, "msno", "left_anti").unionByName(table)
+    version = f"{root}/versions/{name}"
     table.write.mode("overwrite").parquet(version)
     return version
 
@@ -57,28 +59,29 @@ def incremental_sessions(
 ) -> DataFrame:
     """Merge monthly batches (``transaction_date div 100``) in order; return the final table.
 
-    A batch's marker names its number of rows and a sum of their hashes.  A month
-    that has changed since it was merged, or whose earlier months have, is merged
-    again.
+    A batch is named by its month and a hash of its rows and of all earlier
+    batches.  So a month that has changed since it was merged, or whose earlier
+    months have changed or vanished, is merged again under another name, and
+    payments that come back find their old version.
     """
     month = F.col("transaction_date") - F.pmod("transaction_date", F.lit(100))
     hashes = F.sum(F.xxhash64(*transactions.columns).cast("decimal(38,0)"))
     batches = transactions.where("transaction_date IS NOT NULL").groupBy(month.alias("first"))
     batches = batches.agg(F.count("*").alias("rows"), hashes.alias("sum")).orderBy("first").collect()
-    previous, earlier = None, ""
+    names, chain = [], ""
     for batch in batches:
         b = batch["first"] // 100
-        earlier = hashlib.sha1(f"{earlier}/{b}/{batch['rows']}/{batch['sum']}".encode()).hexdigest()
-        version, marker = f"{root}/versions/batch={b}", f"{root}/committed/{b}-{earlier}"
-        if not exists(spark, marker):
+        chain = hashlib.sha1(f"{chain}/{b}/{batch['rows']}/{batch['sum']}".encode()).hexdigest()
+        name = f"{b}-{chain}"
+        if not exists(spark, f"{root}/committed/{name}"):
             raw = transactions.where(F.col("transaction_date").between(batch["first"], batch["first"] + 99))
-            version = merge_batch(spark, raw, b, root, previous, settings)
-            touch(spark, marker)
-        previous = version
-    if previous is None:
+            merge_batch(spark, raw, name, root, names, settings)
+            touch(spark, f"{root}/committed/{name}")
+        names.append(name)
+    if not names:
         empty = clean_transactions(transactions.limit(0), settings).kept
         return sessions_from_days(day_windows(day_rows(empty, settings), settings), settings).select(*SESSION_TABLE_COLUMNS)
-    return spark.read.parquet(previous)
+    return spark.read.parquet(f"{root}/versions/{names[-1]}")
 
 
 def incremental_session_upsert(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapse.models import gbt
 from lapse.models.backtest import baseline_backtest
+from lapse.plans.members import expiring_member_scores, payment_summary
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,30 @@ def test_registration_seconds_do_not_depend_on_the_time_zone(spark):
         assert gbt.encode_features(table, []).first().registration_total_seconds == 172800
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_cross_fitted_scores_never_saw_the_own_label(spark):
+    rng = random.Random(2)
+    drawn = [(rng.random(), rng.random() < 0.95, rng.choice(["x", "y", None])) for _ in range(400)]
+    rows = [(f"u{i}", int(signal > 0.6 and clear), signal, kind) for i, (signal, clear, kind) in enumerate(drawn)]
+    table = lambda rows: spark.createDataFrame(rows, "user string, left bigint, f_signal double, f_kind string")
+    score = lambda rows: {r.user: r for r in gbt.cross_fit(table(rows), ["f_signal", "f_kind"], "left", "user", settings=SETTINGS).collect()}
+    found = score(rows)
+    assert len(found) == 400 and {r.fold for r in found.values()} == {0, 1, 2, 3, 4}
+    assert sum((found[u].churn_probability > 0.5) == (s > 0.6) for u, _, s, _ in rows) > 360
+    changed = score([(u, 1 - y if u == "u7" else y, s, k) for u, y, s, k in rows])
+    assert changed["u7"].churn_probability == found["u7"].churn_probability
+    assert any(changed[u].churn_probability != found[u].churn_probability for u in found)
+    assert {r.churn_probability for r in score([(u, 1, s, k) for u, _, s, k in rows[:30]]).values()} == {1.0}
+    assert score(rows[:0]) == {} and [r.churn_probability for r in score(rows[:1]).values()] == [0.5]
+
+
+def test_member_scores_ignore_what_happened_later(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    found = expiring_member_scores(spark, folder).collect()
+    assert sorted((r.msno, r.is_churn) for r in found) == sorted(tuple(r) for r in spark.read.parquet(f"{folder}/train.parquet").select("msno", "is_churn").collect())
+    assert all(0 <= r.churn_probability <= 1 and r.fold in range(5) for r in found)
+    payments = spark.read.parquet(f"{folder}/transactions.parquet")
+    day = dt.date(2017, 2, 1)
+    early = payment_summary(payments.where("transaction_date < 20170201"), day)
+    assert payment_summary(payments, day).exceptAll(early).count() == 0

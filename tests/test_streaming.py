@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lapse.operators.attribution import parse_logs
 from lapse.plans import streams
+from lapse.operators.sessions import clean_transactions, sessionize
 from lapse.plans.incremental import incremental_sessions
 from lapse.plans.sessions import load_sessions, sessionize_logs_job
+from tests.fixtures import TX_SCHEMA
 from lapse.sources.raw import read_raw
 from lapse.streaming import jobs
 
@@ -88,3 +90,15 @@ def test_late_payments_of_a_merged_month_reach_the_sessions(spark, data_dir):
     after = incremental_sessions(spark, payments.unionByName(late), root)
     assert after.where("msno = 'a late user'").count() == 1
     assert after.count() == before + 1
+
+
+def test_withdrawn_payments_leave_the_sessions(spark):
+    months = [("a", 20160101, 20160201), ("a", 20160201, 20160301), ("a", 20160301, 20160401), ("b", 20160115, 20160215)]
+    row = lambda m, day, end: (m, 41, 30, 100, 100, 1, 0, day, end)
+    table = lambda rows: spark.createDataFrame([row(*r) for r in rows], TX_SCHEMA)
+    root = tempfile.mkdtemp(prefix="lapse-incremental-")
+    # A payment is added and taken back, a month vanishes, and all of it returns.
+    for rows in (months, [*months, ("late", 20160210, 20160310)], months, months[:1] + months[2:], months[:2], months):
+        found = incremental_sessions(spark, table(rows), root)
+        want = sessionize(clean_transactions(table(rows)).kept).select(*found.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
