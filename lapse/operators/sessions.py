@@ -92,10 +92,10 @@ def clean_transactions(
     return CleanResult(kept, quarantined)
 
 
-def _payment_key(tie_columns: Sequence[str], carry_columns: Sequence[str], extra: Sequence[Column] = ()) -> Column:
+def _payment_key(tie_columns: Sequence[str], carry_columns: Sequence[str]) -> Column:
     """Struct ordering the payments of one day: expiry, ties, then the rest."""
     rest = [c for c in carry_columns if c not in tie_columns and c != EXPIRY]
-    return F.struct(F.col(EXPIRY).alias(EXPIRY), *[F.col(c) for c in tie_columns], *[F.col(c) for c in rest], *extra)
+    return F.struct(F.col(EXPIRY).alias(EXPIRY), *[F.col(c) for c in tie_columns], *[F.col(c) for c in rest])
 
 
 def day_rows(
@@ -104,21 +104,18 @@ def day_rows(
     user: str = "msno",
     tie_columns: Sequence[str] | None = None,
     carry_columns: Sequence[str] | None = None,
-    row_id: str | None = None,
 ) -> DataFrame:
     """One row per (user, transaction day): first and last payment, payment count.
 
     ``first_row`` and ``last_row`` are structs of the day's first and last
-    payment in payment order.  With ``row_id``, ``last_row`` ends with the
-    negated id so the lowest id wins among identical last payments.  Day rows
-    of several batches merge with :func:`merge_day_rows`.
+    payment in payment order.  Day rows of several batches merge with
+    :func:`merge_day_rows`.
     """
     ties = list(settings.payment_columns if tie_columns is None else tie_columns)
     carry = list(settings.payment_columns if carry_columns is None else carry_columns)
-    extra = [(-F.col(row_id)).alias("_neg_id")] if row_id else []
     return clean.groupBy(user, TX_DATE).agg(
         F.min(_payment_key(ties, carry)).alias("first_row"),
-        F.max(_payment_key(ties, carry, extra)).alias("last_row"),
+        F.max(_payment_key(ties, carry)).alias("last_row"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
@@ -166,13 +163,12 @@ def transaction_days(
     user: str = "msno",
     tie_columns: Sequence[str] | None = None,
     carry_columns: Sequence[str] | None = None,
-    row_id: str | None = None,
 ) -> DataFrame:
     """One row per (user, transaction day) with churn and session numbers.
 
     See :func:`day_rows` and :func:`day_windows`.
     """
-    return day_windows(day_rows(clean, settings, user, tie_columns, carry_columns, row_id), settings, user)
+    return day_windows(day_rows(clean, settings, user, tie_columns, carry_columns), settings, user)
 
 
 def churn_flags(
@@ -190,16 +186,14 @@ def churn_flags(
     """
     ties = list(settings.payment_columns if tie_columns is None else tie_columns)
     carry = [c for c in clean.columns if c not in (user, TX_DATE, EXPIRY)]
-    rows = clean.withColumn("_rid", F.monotonically_increasing_id())
-    days = transaction_days(rows, settings, user, ties, carry, row_id="_rid").select(
-        user,
-        TX_DATE,
-        (-F.col("last_row._neg_id")).alias("_last_rid"),
-        F.col("next").alias("_last_next"),
-        "session",
-    )
-    joined = rows.join(days, [user, TX_DATE])
-    is_last = F.col("_rid") == F.col("_last_rid")
+    days = transaction_days(clean, settings, user, ties, carry).select(user, TX_DATE, "last_row", F.col("next").alias("_last_next"), "session")
+    joined = clean.join(days, [user, TX_DATE])
+    # Copies of the day's last payment are equal in everything, so any one of them may be the last.
+    copy = F.row_number().over(Window.partitionBy(user, TX_DATE, EXPIRY, *carry).orderBy(F.lit(1)))
+    joined = joined.withColumn("_copy", copy)
+    is_last = F.col("_copy") == 1
+    for c in (EXPIRY, *carry):
+        is_last = is_last & F.col(c).eqNullSafe(F.col("last_row")[c])
     nxt = F.when(is_last, F.col("_last_next")).otherwise(F.col(TX_DATE))
     dwm = F.datediff(nxt, F.col(EXPIRY)).cast("bigint")
     return joined.select(
