@@ -1,22 +1,27 @@
 """Allow or block pages by their addresses: rules first, else what is known of pages built alike.
 
-Pages of a host are built alike if their paths name the same sections.  Numbers
-and other identifiers, and the page's own name, are wildcards.  Which segments
-are wildcards follows from the path alone, so it does not change with the number
-of pages, and a section without known pages never takes over the verdict of
-another one.  A path template is blocked if most of its addresses with a known
-verdict are, after adding a few made-up ones that are mostly allowed; without
-evidence it is allowed.
+The paths of a host form a tree of segments.  Going down from the root, a segment
+becomes a wildcard if it is a number or another identifier, or if most of what lies
+below it goes on as it does below other segments of the same place: user names
+lead to like pages, sections of a site do not.  Only distinct addresses and their
+shares count, so it makes no difference how many pages have an address.
+
+What is left are path templates.  One is blocked if most of its addresses with a
+known verdict are, after adding a few made-up ones that are mostly allowed.  Where
+segments were merged, each of their values has one voice, so one blocked section
+never takes its siblings with it; and a value with known addresses of its own is
+judged by these first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.storage import read_table
+from lapse.llm.storage import keep, read_table
 
 #: Verdict, host, and beginning of the path.
 RULES = (
@@ -53,11 +58,69 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return name, verdict
 
 
-def path_template(path: Column) -> Column:
-    """The sections that a path names, with ``*`` for identifiers and for the page's own name."""
-    path = F.regexp_replace(path, IDENTIFIER, "*")
-    sections = F.regexp_extract(path, r"(?s)^(.*?/)(?:\*/?|[^/]*)\z", 1)
-    return F.when(sections == "", "").otherwise(F.concat(sections, F.lit("*")))
+def alike_branches(addresses: DataFrame) -> DataFrame:
+    """Which segments lead to like subtrees, for addresses at ``host``, ``template`` that go on with ``segment``, then ``next``.
+
+    Returns each branch (``host``, ``template``, ``segment``) with ``alike``, true if at least half
+    of its addresses go on as some other branch does, and ``alone``, true if it is a single address.
+    Identifiers can follow on anything, so going on with one is no likeness.
+    """
+    ways = addresses.groupBy("host", "template", "segment", "next").agg(F.count("*").alias("n"))
+    shared = ways.groupBy("host", "template", "next").agg(((F.count("*") > 1) & ~F.col("next").isin("", "*")).alias("shared"))
+    alike = 2 * F.sum(F.when(F.col("shared"), F.col("n")).otherwise(0)) >= F.sum("n")
+    branches = ways.join(shared, ["host", "template", "next"]).groupBy("host", "template", "segment")
+    return branches.agg(alike.alias("alike"), (F.sum("n") == 1).alias("alone"))
+
+
+def path_templates(addresses: DataFrame) -> DataFrame:
+    """The template of each distinct ``host`` and ``path``, and the values (``merged``) of segments that became wildcards by likeness.
+
+    The page's own name is always a wildcard.  The tree is built level by level
+    until no two addresses are left that share a branch; each level is written to
+    the shared folder.
+    """
+    path = F.regexp_replace(F.regexp_replace("path", IDENTIFIER, "*"), r"(?<=/\*)/\z", "")
+    parts = F.split(path, "/")
+    level = addresses.select(
+        "host", "path", F.lit("").alias("template"), F.array().cast("array<string>").alias("merged"), F.slice(parts, 2, F.size(parts)).alias("rest")
+    )
+    done = []
+    while True:
+        level = keep(level, "path-templates")
+        ended = F.concat("template", F.when(F.size("rest") > 0, "/*").otherwise(""))
+        done.append(level.where(F.size("rest") < 2).select("host", "path", ended.alias("template"), "merged"))
+        level = level.where(F.size("rest") > 1)
+        if level.isEmpty():
+            return reduce(DataFrame.unionAll, done)
+        level = level.withColumns({"segment": F.col("rest")[0], "next": F.col("rest")[1]})
+        level = level.join(alike_branches(level), ["host", "template", "segment"])
+        merges = F.col("alike") & (F.col("segment") != "*")
+        # Below a branch of its own, an address has nothing left to be compared with.
+        rest = F.when(F.col("alone") & ~F.col("alike"), F.array(F.lit("*"))).otherwise(F.slice("rest", 2, F.size("rest")))
+        level = level.select(
+            "host",
+            "path",
+            F.concat("template", F.lit("/"), F.when(merges, "*").otherwise(F.col("segment"))).alias("template"),
+            F.when(merges, F.array_append("merged", F.col("segment"))).otherwise(F.col("merged")).alias("merged"),
+            rest.alias("rest"),
+        )
+
+
+def smoothed(blocked: Column, known: Column, expected: Column) -> Column:
+    """Share of blocked among known addresses, after adding made-up ones of which the share ``expected`` is blocked."""
+    return (blocked + ADDED * expected) / (known + ADDED)
+
+
+def blocked_templates(known: DataFrame) -> DataFrame:
+    """``host``, ``template`` and ``purity`` of templates to block, from distinct addresses with ``blocked`` 0 or 1.
+
+    Of several merged places in a template, the one with the least evidence decides.
+    """
+    voices = F.when(F.size("merged") > 0, F.col("merged")).otherwise(F.array("path"))
+    each = known.select("host", "template", "blocked", F.posexplode(voices).alias("place", "value"))
+    each = each.groupBy("host", "template", "place", "value").agg(F.avg("blocked").alias("blocked"))
+    places = each.groupBy("host", "template", "place").agg(smoothed(F.sum("blocked"), F.count("*"), F.lit(ADDED_BLOCKED)).alias("purity"))
+    return places.groupBy("host", "template").agg(F.min("purity").alias("purity")).where(F.col("purity") >= BLOCKED_FROM)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -66,18 +129,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     ``rules`` are (``allow`` or ``block``, host, beginning of the path); their
     verdicts are also what templates are judged by.  Returns ``page_id``,
     ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``template``.
+
+    Every row has one result row, repeated ones and those with a null id too.  A url
+    that is null, empty or without ``://`` has an empty host and path and is allowed.
+    Other columns of ``pages`` are not used, whatever their names.
     """
     host, path = host_and_path(F.col("url"))
     found = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
-    found = found.withColumns({"rule": rule, "decision": decision, "template": path_template(F.col("path"))})
-    # Each address counts once, however many pages have it.
-    known = found.where("decision IS NOT NULL").select("host", "template", "path", (F.col("decision") == "block").cast("int").alias("blocked")).distinct()
-    purity = (F.sum("blocked") + ADDED * ADDED_BLOCKED) / (F.count("*") + ADDED)
-    shares = known.groupBy("host", "template").agg(purity.alias("purity"))
-    blocked = shares.where(F.col("purity") >= BLOCKED_FROM).select("host", "template", F.lit("block").alias("learned"))
-    verdict = F.coalesce("decision", "learned", F.lit("allow")).alias("verdict")
-    return found.join(blocked, ["host", "template"], "left").select("page_id", "host", "path", "rule", verdict, "template")
+    templates = keep(path_templates(found.select("host", "path").distinct()), "path-templates")
+    known = templates.withColumn("blocked", (decision == "block").cast("int")).where("blocked IS NOT NULL")
+    own = known.groupBy("host", "template", "merged").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("known"))
+    judged = templates.join(blocked_templates(known), ["host", "template"], "left").join(own, ["host", "template", "merged"], "left")
+    none = F.lit(0)
+    purity = smoothed(F.coalesce("blocked", none), F.coalesce("known", none), F.coalesce("purity", F.lit(ADDED_BLOCKED)))
+    learned = F.when(purity >= BLOCKED_FROM, "block").otherwise("allow")
+    judged = judged.select("host", "path", "template", rule.alias("rule"), F.coalesce(decision, learned).alias("verdict"))
+    return found.join(judged, ["host", "path"]).select("page_id", "host", "path", "rule", "verdict", "template")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

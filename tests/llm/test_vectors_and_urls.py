@@ -1,9 +1,11 @@
 """Nearest neighbours against brute force, and verdicts on made-up addresses."""
 
+from collections import defaultdict
+
 import numpy as np
 
 from lapse.llm.neighbours import nearest_neighbours
-from lapse.llm.url_filters import judge_urls
+from lapse.llm.url_filters import judge_urls, path_templates
 
 
 def test_neighbours_against_brute_force(spark):
@@ -79,3 +81,54 @@ def test_deep_sections_have_verdicts_of_their_own(spark):
     rules = [("block" if i % 2 else "allow", "shop.test", f"/a/b/c/{'ads' if i % 2 else 'news'}/{i}") for i in range(10, 30)]
     found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
     assert found and all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
+
+
+def test_user_names_become_wildcards(spark):
+    # Made-up users of a made-up site, all with the same two folders.
+    users = ["ana", "ben", "cleo", "dov", "eva", "finn", "gil", "hana"]
+    urls = [f"http://home.test/users/{u}/{folder}/{i}" for u in users for folder in ("ads", "photos") for i in range(3)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("block", "home.test", f"/users/{u}/ads/") for u in users[:4]] + [("allow", "home.test", "/users/hana/ads/0")]
+    for rows in (pages, pages.selectExpr("page_id", "url", "explode(sequence(1, 5)) AS copy")):
+        found = judge_urls(rows, rules).collect()
+        assert {r.template for r in found} == {"/users/*/ads/*", "/users/*/photos/*"}
+        # A known good page of one user speaks for this user's others.
+        blocked = {u for u in users if u != "hana"}
+        assert all((r.verdict == "block") == ("/ads/" in r.path and r.path.split("/")[2] in blocked) for r in found if r.rule is None)
+    # One blocked user is no reason to block the others, however many pages and folders they have.
+    found = judge_urls(pages, rules[:1]).where("rule IS NULL").collect()
+    assert {r.verdict for r in found} == {"allow"}
+
+
+def brute_force_templates(paths):
+    """Templates of one host's paths, found node by node; for paths without identifiers."""
+    out = {}
+
+    def visit(template, members):
+        branches = defaultdict(list)
+        for path, rest in members:
+            if len(rest) < 2:
+                out[path] = template + "/*" * len(rest)
+            else:
+                branches[rest[0]].append((path, rest[1:]))
+        below = defaultdict(list)
+        for segment, own in branches.items():
+            others = {rest[0] for other, rows in branches.items() if other != segment for _, rest in rows} - {""}
+            alike = 2 * sum(rest[0] in others for _, rest in own) >= len(own)
+            rows = own if alike or len(own) > 1 else [(own[0][0], ["*"])]
+            below[template + "/" + ("*" if alike else segment)] += rows
+        for name, rows in below.items():
+            visit(name, rows)
+
+    visit("", [(path, path.split("/")[1:]) for path in paths])
+    return out
+
+
+def test_templates_equal_a_plain_tree(spark):
+    rng = np.random.default_rng(8)
+    paths = {"".join("/" + "abcdefgh"[rng.integers(0, 3 + d)] * (d + 1) for d in range(rng.integers(1, 6))) for _ in range(150)} | {"", "/", "//", "/a/"}
+    table = spark.createDataFrame([(h, p) for h in ("x", "y") for p in paths], "host string, path string")
+    found = path_templates(table).collect()
+    want = brute_force_templates(paths)
+    assert len(found) == 2 * len(paths) and all(r.template == want[r.path] for r in found)
+    assert len(set(want.values())) < len(paths)
