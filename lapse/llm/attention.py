@@ -102,13 +102,19 @@ def layout(ids: np.ndarray, bounds: np.ndarray, start: int) -> tuple[np.ndarray,
 
 @dataclass
 class AttentionModel:
-    """Weights, the features and class of each id, and the log10 share of each id in its class."""
+    """Weights, the features and class of each id, and the log10 share of each id in its class.
+
+    ``start`` stands for the borders of texts; ``read`` ids, borders included, of
+    ``texts`` texts are what the model knows.
+    """
 
     weights: dict[str, np.ndarray]
     features: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
     start: int
+    read: int = 0
+    texts: int = 0
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log10 probability of each id and each text's end, given what stands before it; each is scored once.

@@ -3,7 +3,8 @@
 Two views of each word are mixed half and half: how often the whole word occurs
 in the training documents, and what a causal self-attention model over subword
 ids makes of it in its context.  The first knows the words of the corpus, the
-second words that are rare or new.
+second words that are rare or new.  It also counts that a word ends where it does:
+``a-b`` and ``a - b`` have the same ids, but share their chance.
 
 Both learn from all training documents.  The attention model starts from a few of
 them; then each partition goes on with its share of all texts, and the mean of the
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +82,12 @@ def encoded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             yield ids[bounds[first] : bounds[last]].astype(np.int64), bounds[first : last + 1] - bounds[first]
 
 
+def log_joints(ids: int, n_words: int) -> tuple[float, float]:
+    """Log10 chances that a word goes on after an id, and that it ends there, from how many there are in a corpus."""
+    ends = (min(max(n_words, 0), ids) + 1) / (ids + 2)
+    return float(np.log10(1 - ends)), float(np.log10(ends))
+
+
 def fit_attention(training: DataFrame, tokenizer: Broadcast) -> AttentionModel:
     """The attention model of all training texts.
 
@@ -125,7 +133,8 @@ def fit_attention(training: DataFrame, tokenizer: Broadcast) -> AttentionModel:
         yield pa.RecordBatch.from_pydict({"seen": [learner.seen], "weights": [pickle.dumps(learner.model.weights)]})
 
     rows = texts.mapInArrow(learn, "seen long, weights binary").collect()
-    return average(first, ((row.seen, pickle.loads(row.weights)) for row in rows))
+    learnt = average(first, ((row.seen, pickle.loads(row.weights)) for row in rows))
+    return replace(learnt, read=int(uses.sum()), texts=int(uses[BORDER_ID]))
 
 
 def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> DataFrame:
@@ -147,7 +156,9 @@ def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> Dat
     common = counts.where(F.col("n") * COMMON >= total).toArrow()
     order = np.argsort(names := common["word"].to_numpy().view(np.uint64))
     shared = share_tokenizer(spark, tokenizer)
-    model = spark.sparkContext.broadcast((fit_attention(training, shared), names[order], common["n"].to_numpy()[order]))
+    attention = fit_attention(training, shared)
+    goes_on, ends_here = log_joints(attention.read - attention.texts, total - attention.texts)
+    model = spark.sparkContext.broadcast((attention, names[order], common["n"].to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, common, uses = model.value
@@ -164,7 +175,8 @@ def language_scores(documents: DataFrame, learns: Column, tokenizer: str) -> Dat
                 last = ends[parts.of[1:]] + np.arange(block.size)
                 name = np.concatenate([hashes(block, spans, FOLDED_CODES), np.zeros(block.size, np.uint64)])
                 owner = np.concatenate([owner, np.arange(block.size)])
-                chance = np.concatenate([chances[stop] - chances[start], chances[last + 1] - chances[last]])
+                joints = ends_here + goes_on * np.maximum(stop - start - 1, 0)
+                chance = np.concatenate([chances[stop] - chances[start] + joints, chances[last + 1] - chances[last]])
                 place = np.searchsorted(common, name)
                 place[place == len(common)] = 0
                 known = common[place] == name if len(common) else np.zeros(len(name), bool)
