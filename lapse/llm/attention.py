@@ -26,9 +26,15 @@ FIRST_RATE, LAST_RATE = 0.02, 0.002
 PART = 100
 
 
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays with length 1; products are much faster than sums over short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+    """Shares by the exponents in each row, written over ``x``."""
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    x /= np.maximum(row_sums(x), np.float32(1e-30))
     return x
 
 
@@ -129,22 +135,25 @@ class AttentionModel:
         for i in range(1, len(inputs), 256):
             part = slice(i, min(i + 256, len(inputs)))
             shown = inputs[i - 1 : part.stop]
-            x = (self.features[shown].reshape(-1, FEATURES) @ first).reshape(*shown.shape, -1)
+            x = (self.features.take(shown, axis=0).reshape(-1, FEATURES) @ first).reshape(*shown.shape, -1)
             q, k, v, r = np.split(x, [FEATURES, 2 * FEATURES, 3 * FEATURES], axis=2)
-            scores = q[1:] @ np.concatenate([k[:-1], k[1:]], axis=1).transpose(0, 2, 1)
+            k = k.transpose(0, 2, 1)
+            scores = q[1:] @ np.concatenate([k[:-1], k[1:]], axis=2)
             scores += near
             if (shown < 0).any():
                 away = np.where(shown < 0, np.float32(-1e9), np.float32(0))
                 scores += np.concatenate([away[:-1], away[1:]], axis=1)[:, None]
             np.exp(np.minimum(scores, 80, out=scores), out=scores)
             mixed = scores @ np.concatenate([v[:-1], v[1:]], axis=1)
-            mixed /= np.maximum(scores.sum(axis=2, keepdims=True), np.float32(1e-30))
-            h = np.tanh(r[1:] + mixed @ w["o"] + w["b"])
-            chances = h.reshape(-1, HIDDEN) @ w["u"]
+            mixed /= np.maximum(row_sums(scores), np.float32(1e-30))
+            h = mixed.reshape(-1, FEATURES) @ w["o"]
+            h += r[1:].reshape(-1, HIDDEN)
+            h += w["b"]
+            chances = np.tanh(h, out=h) @ w["u"]
             chances += w["c"]
             np.exp(np.minimum(chances, 80, out=chances), out=chances)
             wanted = targets[part].ravel()
-            own = chances[np.arange(len(wanted)), self.classes[wanted]] / chances.sum(axis=1)
+            own = chances[np.arange(len(wanted)), self.classes[wanted]] / row_sums(chances)[:, 0]
             found[part] = (np.log10(np.maximum(own, 1e-12)) + self.shares[wanted]).reshape(-1, STRIDE)
         return found[targets >= 0].astype(float)
 
@@ -159,13 +168,14 @@ def gradient(model: AttentionModel, before: np.ndarray, inputs: np.ndarray, targ
     w = model.weights
     flat = lambda a: a.reshape(-1, a.shape[-1])
     shown = np.concatenate([before, inputs], axis=1)
-    both = model.features[shown]
+    both = model.features.take(shown, axis=0)
     x = np.ascontiguousarray(both[:, STRIDE:])
     q, (k, v) = (flat(x) @ w["q"]).reshape(x.shape), ((flat(both) @ w[name]).reshape(both.shape) for name in "kv")
-    a = q @ k.transpose(0, 2, 1)
+    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     a += np.where(HIDDEN_PLACES, np.float32(-1e9), w["near"][OFFSETS])
-    a += np.where(shown < 0, np.float32(-1e9), np.float32(0))[:, None]
-    a = softmax(a)
+    if (shown < 0).any():
+        a += np.where(shown < 0, np.float32(-1e9), np.float32(0))[:, None]
+    softmax(a)
     mixed = a @ v
     h = np.tanh(flat(x) @ w["r"] + flat(mixed) @ w["o"] + w["b"])
     wanted = targets.ravel()
@@ -173,10 +183,11 @@ def gradient(model: AttentionModel, before: np.ndarray, inputs: np.ndarray, targ
     d[np.arange(len(wanted)), model.classes[wanted]] -= 1
     d[wanted < 0] = 0
     dz = (d @ w["u"].T) * (1 - h * h)
-    g = {"u": h.T @ d, "c": d.sum(axis=0), "b": dz.sum(axis=0), "r": flat(x).T @ dz, "o": flat(mixed).T @ dz}
+    all_rows = np.ones(len(d), np.float32)
+    g = {"u": h.T @ d, "c": all_rows @ d, "b": all_rows @ dz, "r": flat(x).T @ dz, "o": flat(mixed).T @ dz}
     do = (dz @ w["o"].T).reshape(x.shape)
-    ds = do @ v.transpose(0, 2, 1)
-    ds -= (do * mixed).sum(axis=-1, keepdims=True)
+    ds = do @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    ds -= row_sums(do * mixed)
     ds *= a
     g["near"] = np.bincount(OFFSETS.clip(0).ravel(), (ds.sum(axis=0) * ~HIDDEN_PLACES).ravel(), minlength=WINDOW)
     g["q"] = flat(x).T @ flat(ds @ k)
