@@ -153,7 +153,10 @@ def _with_model(model: QualityModel, documents: DataFrame) -> Callable[[pa.Recor
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text; texts without words get the usual share of label 1."""
+    """``doc_id`` and ``score`` (0 to 1) of every whole text; texts without words get the usual share of label 1.
+
+    A null text counts as an empty one.  Repeated rows, also those with a null id, are scored one by one; other columns are not used.
+    """
     scores = _with_model(model, documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +168,10 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_quality(documents: DataFrame, model: QualityModel, least: float = ACCEPTED) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns."""
+    """The documents that score at least ``least``, with all their columns.
+
+    A null text counts as an empty one.  Repeated rows, also those with a null id, are judged one by one.
+    """
     scores = _with_model(model, documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

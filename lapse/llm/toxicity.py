@@ -178,7 +178,10 @@ def chances(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
 
 
 def grade_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``severity`` (expected grade, 0 to 3) and ``toxic`` (0 or 1) of whole texts."""
+    """``doc_id``, ``severity`` (expected grade, 0 to 3) and ``toxic`` (0 or 1) of whole texts.
+
+    A null text counts as an empty one.  Repeated rows, also those with a null id, are graded one by one; other columns are not used.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +195,10 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def keep_civil(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that do not count as toxic, with all their columns."""
+    """The documents that do not count as toxic, with all their columns.
+
+    A null text counts as an empty one.  Repeated rows, also those with a null id, are judged one by one.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,6 +137,22 @@ def test_quality_of_unseen_documents(judged):
     assert kept.columns == documents.columns and abs(kept.count() - 300) < 10
 
 
+def test_filters_judge_every_odd_row(judged, documents, nothing):
+    quality, toxicity = fit_quality(*judged), fit_toxicity(*judged)
+    by_text = {}
+    for row in documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).distinct().collect():
+        by_text.setdefault(row.doc_id, set()).add(row.text)
+    scores = {}
+    for row in score_quality(documents, quality).collect():
+        if len(by_text[row.doc_id]) == 1:
+            scores.setdefault(next(iter(by_text[row.doc_id])), set()).add(round(row.score, 6))
+    assert all(len(found) == 1 for found in scores.values())
+    good = score_quality(documents, quality).where("score >= 0.7").count()
+    civil = grade_toxicity(documents, toxicity).where("toxic = 0").count()
+    assert keep_quality(documents, quality).count() == good and keep_civil(documents, toxicity).count() == civil
+    assert keep_quality(nothing, quality).count() == keep_civil(nothing, toxicity).count() == 0
+
+
 def test_toxicity_of_unseen_documents(judged):
     documents, labels = judged
     model = fit_toxicity(documents, labels.where("doc_id % 3 > 0"))
