@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapse.operators.attribution import attribute_logs, parse_logs
 from lapse.operators.sessions import clean_transactions, sessionize
 from lapse.operators.temporal import explode_lists, point_in_time, running_point_in_time
-from lapse.plans.features import session_features
+from lapse.plans.features import session_features, user_history_stats
 from lapse.plans.observations import labelled_grid
 from tests.fixtures import logs, transactions
 
@@ -127,3 +127,15 @@ def test_list_features_are_found_by_type_and_exploded_together(spark):
     got = [tuple(r) for r in out.orderBy("key", "x_sort").drop("obs").collect()]
     assert got == [("k", ["own"], 2.0, 2.0, 10.0), ("k", ["own"], 4.0, 4.0, 10.0), ("k", ["own"], 4.0, None, 10.0), ("z", None, None, None, None)]
     assert explode_lists(aux) is aux
+
+
+def test_user_statistics_are_carried_forward_without_a_join(spark):
+    days = [(1, 5), (1, 5), (2, None), (2, 3), (8, 9), (9, 1)]
+    listened = spark.createDataFrame([("u", D(2016, 1, d), v) for d, v in days], "msno string, date date, num_100 long")
+    seen = spark.createDataFrame([("u", D(2016, 1, 1)), ("u", D(2016, 1, 9)), ("u", D(2016, 1, 9)), ("u", None), (None, D(2016, 1, 9))], "msno string, observation_date date")
+    out = user_history_stats(seen, listened)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((tuple(r) for r in out.collect()), key=str)
+    none, var = (None,) * 10, pytest.approx(19 / 3)
+    full = ("u", D(2016, 1, 9), 4, 5, 1, 4, 3, 9, 5.0, pytest.approx((19 / 3) ** 0.5), var, 9)
+    assert got == sorted([("u", D(2016, 1, 1), *none), full, full, ("u", None, *none), (None, D(2016, 1, 9), *none)], key=str)
