@@ -7,7 +7,7 @@ with a very large share of rows is combined on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import month_start
@@ -93,12 +93,18 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_activity(load_valid_logs(spark, folder))
 
 
-def activity_bins(logs: DataFrame, width_days: int = 3) -> DataFrame:
-    """Per user with two or more rows: usage in consecutive bins from the first log day."""
+def activity_bins(logs: DataFrame, sessions: DataFrame, width_days: int = 3) -> DataFrame:
+    """Per subscriber with two or more rows: usage in consecutive bins from the first log day.
+
+    Subscribers have at least one session.  They are looked up by day totals, of which
+    even an account with a large part of all logs has only one a day.
+    """
     days = logs.groupBy("msno", "date").agg(F.sum("num_unq").alias("_unq"), F.count(F.lit(1)).alias("_rows"))
-    users = days.groupBy("msno").agg(F.min("date").alias("_first"), F.sum("_rows").alias("_n")).where(F.col("_n") >= 2)
+    days = days.join(sessions.select("msno").distinct(), "msno", "left_semi")
+    user = Window.partitionBy("msno")
+    days = days.withColumns({"_first": F.min("date").over(user), "_n": F.sum("_rows").over(user)}).where(F.col("_n") >= 2)
     bin_number = F.floor(F.datediff("date", "_first") / F.lit(width_days))
-    out = days.join(users, "msno").groupBy("msno", "_first", bin_number.alias("_bin")).agg(
+    out = days.groupBy("msno", "_first", bin_number.alias("_bin")).agg(
         F.coalesce(F.sum("_unq"), F.lit(0)).cast("bigint").alias("num_unq_sum"),
         F.sum("_rows").alias("log_rows"),
     )
@@ -110,20 +116,15 @@ def activity_bins(logs: DataFrame, width_days: int = 3) -> DataFrame:
     )
 
 
-def subscriber_logs(spark: SparkSession, folder: str, sessions: DataFrame) -> DataFrame:
-    """Usage logs of users with at least one session."""
-    return load_valid_logs(spark, folder).join(sessions.select("msno").distinct(), "msno", "left_semi")
-
-
 def activity_histogram(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct-song listening per user in 3-day bins from the user's first log."""
-    return activity_bins(subscriber_logs(spark, folder, load_sessions(spark, folder, settings)))
+    return activity_bins(load_valid_logs(spark, folder), load_sessions(spark, folder, settings))
 
 
 def session_overlay(spark: SparkSession, folder: str, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each 3-day activity bin with every session of the user it overlaps (or nulls)."""
     sessions = load_sessions(spark, folder, settings, reused=True)
-    bins = activity_bins(subscriber_logs(spark, folder, sessions))
+    bins = activity_bins(load_valid_logs(spark, folder), sessions)
     s = sessions.select(
         F.col("msno").alias("_smsno"), "session_id", "session_start_date", "session_end_date", "churn"
     )

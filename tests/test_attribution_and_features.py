@@ -8,6 +8,7 @@ from lapse.operators.sessions import clean_transactions, sessionize
 from lapse.operators.temporal import explode_lists, point_in_time, running_point_in_time
 from lapse.plans.features import session_features, user_history_stats
 from lapse.plans.observations import labelled_grid
+from lapse.plans.reports import activity_bins
 from tests.fixtures import logs, transactions
 
 D = dt.date
@@ -139,3 +140,26 @@ def test_user_statistics_are_carried_forward_without_a_join(spark):
     none, var = (None,) * 10, pytest.approx(19 / 3)
     full = ("u", D(2016, 1, 9), 4, 5, 1, 4, 3, 9, 5.0, pytest.approx((19 / 3) ** 0.5), var, 9)
     assert got == sorted([("u", D(2016, 1, 1), *none), full, full, ("u", None, *none), (None, D(2016, 1, 9), *none)], key=str)
+
+
+@pytest.fixture
+def without_broadcast(spark):
+    """Plans as for tables that are too large to broadcast, with all shuffle partitions kept."""
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    for name, value in plain.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_activity_looks_subscribers_up_by_day_totals(spark, without_broadcast):
+    days = [("u", 1), ("u", 1), ("u", 5), ("once", 1), ("guest", 1), ("guest", 2)]
+    listened = spark.createDataFrame([(u, D(2016, 1, d), 2) for u, d in days], "msno string, date date, num_unq long")
+    subscribed = spark.createDataFrame([("u",), ("u",), ("once",)], "msno string")
+    bins = activity_bins(listened, subscribed)
+    plan = bins._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [msno" in plan[plan.index("Join LeftSemi") :]
+    assert plan.count("Join") == 1
+    assert sorted(tuple(r) for r in bins.collect()) == [("u", D(2016, 1, 1), 4, 2), ("u", D(2016, 1, 4), 2, 1)]
