@@ -163,3 +163,12 @@ def test_activity_looks_subscribers_up_by_day_totals(spark, without_broadcast):
     assert "Aggregate [msno" in plan[plan.index("Join LeftSemi") :]
     assert plan.count("Join") == 1
     assert sorted(tuple(r) for r in bins.collect()) == [("u", D(2016, 1, 1), 4, 2), ("u", D(2016, 1, 4), 2, 1)]
+
+
+def test_windows_of_the_decayed_mean_share_one_sort(spark, without_broadcast):
+    aux = spark.createDataFrame([("k", D(2016, 1, 1), 1.0)], "key string, date date, x double")
+    main = spark.createDataFrame([("k", D(2016, 1, 9))], "key string, obs date")
+    out = running_point_in_time(main, aux, "key", "obs", "date", ["x"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") > 1 and plan.count("Sort [") == 1
+    assert out.columns == ["key", "obs", "x_sum", "x_mean", "x_3d"] and out.first()[2:] == (1.0, 1.0, 1.0)
