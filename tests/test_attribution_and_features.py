@@ -172,3 +172,11 @@ def test_windows_of_the_decayed_mean_share_one_sort(spark, without_broadcast):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") > 1 and plan.count("Sort [") == 1
     assert out.columns == ["key", "obs", "x_sum", "x_mean", "x_3d"] and out.first()[2:] == (1.0, 1.0, 1.0)
+
+
+def test_logs_of_one_account_are_dealt_over_tasks(spark, without_broadcast):
+    listened = spark.createDataFrame([("u", D(2016, 1, d)) for d in range(1, 29)] + [("u", None)], "msno string, date date")
+    started = spark.createDataFrame([("u", "u_0", D(2016, 1, 3))], "msno string, session_id string, session_start_date date")
+    out = attribute_logs(listened, started).withColumn("task", F.spark_partition_id()).collect()
+    assert len(out) == 29 and sum(r.session_id is None for r in out) == 3
+    assert len({r.task for r in out}) > 1
