@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lapse.operators.attribution import attribute_logs, parse_logs
+from lapse.operators.attribution import SHARE, Spread, attribute_logs, measure_spread, parse_logs, write_user_files
 from lapse.operators.sessions import clean_transactions, sessionize
 from lapse.operators.temporal import explode_lists, point_in_time, running_point_in_time
 from lapse.plans.features import session_features, user_history_stats
@@ -180,3 +180,26 @@ def test_logs_of_one_account_are_dealt_over_tasks(spark, without_broadcast):
     out = attribute_logs(listened, started).withColumn("task", F.spark_partition_id()).collect()
     assert len(out) == 29 and sum(r.session_id is None for r in out) == 3
     assert len({r.task for r in out}) > 1
+
+
+def test_large_accounts_are_found_and_tasks_follow_the_number_of_logs(spark):
+    listened = spark.createDataFrame([("u",)] * 40 + [(f"v{i}",) for i in range(60)], "msno string")
+    assert measure_spread(listened, most=10) == Spread(int(spark.conf.get("spark.sql.shuffle.partitions")) + 2, ["u"])
+    assert measure_spread(listened, most=50) == Spread(None, [])
+    assert measure_spread(listened.limit(0)) == measure_spread(spark.createDataFrame([(None,)], "msno string")) == Spread(None, [])
+
+
+def test_a_large_account_is_written_to_one_file_by_date_from_packed_days(spark, tmp_path, without_broadcast):
+    days = [D(2016, 1, 1) + dt.timedelta(days=i % 90) for i in range(900)]
+    rows = [("u", day, i if i % 7 else None) for i, day in enumerate(days)] + [(f"v{i}", D(2016, 2, 1), i) for i in range(50)]
+    listened = spark.createDataFrame(rows, "msno string, date date, n long")
+    started = spark.createDataFrame([(u, f"{u}_0", D(2016, 1, 3)) for u in {r[0] for r in rows}], "msno string, session_id string, session_start_date date")
+    spread = Spread(12, ["u"])
+    attributed = attribute_logs(listened, started, spread=spread).drop(SHARE)
+    write_user_files(attributed, str(tmp_path / "logs"), spread=spread)
+    written = spark.read.parquet(str(tmp_path / "logs"))
+    assert sorted(map(str, written.collect())) == sorted(map(str, attribute_logs(listened, started).collect()))
+    own = written.where("msno = 'u'").withColumn("file", F.input_file_name()).collect()
+    assert len({r.file for r in own}) == 1
+    in_file = [r.date for r in spark.read.parquet(own[0].file).collect()]
+    assert len(in_file) == 900 and in_file == sorted(in_file)
