@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,13 @@ def test_a_large_account_is_written_to_one_file_by_date_from_packed_days(spark,
     assert len({r.file for r in own}) == 1
     in_file = [r.date for r in spark.read.parquet(own[0].file).collect()]
     assert len(in_file) == 900 and in_file == sorted(in_file)
+
+
+def test_attributed_logs_are_totalled_by_day_without_another_shuffle(spark, sessions, without_broadcast):
+    shared = attribute_logs(parse_logs(logs(spark)).valid, sessions, spread=Spread(12, ["a"]))
+    grid = labelled_grid(sessions).select("session_id", "observation_date", "churn")
+    features = session_features(grid, shared, tasks=12)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(session_id#\d+, 12\)", plan) and not re.search(r"hashpartitioning\(session_id#\d+, \w*date", plan)
+    plain = session_features(grid, shared.drop(SHARE))
+    assert sorted(map(str, features.collect())) == sorted(map(str, plain.collect()))
