@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.dates import month_start
 from lapse.functions.hashing import hash60
-from lapse.operators.attribution import attribute_logs
+from lapse.operators.attribution import SHARE, attribute_logs
 from lapse.plans.observations import load_members
 from lapse.plans.sessions import load_attributed_logs, load_sessions, load_valid_logs
 from lapse.settings import DEFAULT_SETTINGS, MAX_SECONDS_PER_DAY, StudySettings
@@ -29,7 +29,9 @@ def plausible_secs(c: str = "total_secs"):
 def session_usage(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
     """Per session: attributed rows, active days, first/last day and usage sums."""
     logs = attributed.where(F.col("session_id").isNotNull())
-    per_day = logs.groupBy("session_id", "date").agg(
+    # Logs that name their share of the user's logs are partitioned by it, and are totalled by day where they are.
+    parts = ("msno", SHARE) if SHARE in logs.columns else ()
+    per_day = logs.groupBy("session_id", "date", *parts).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
         F.sum(plausible_secs()).alias("_secs"),
