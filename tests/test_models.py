@@ -117,3 +117,8 @@ def test_member_scores_ignore_what_happened_later(spark, data_dir):
     day = dt.date(2017, 2, 1)
     early = payment_summary(payments.where("transaction_date < 20170201"), day)
     assert payment_summary(payments, day).exceptAll(early).count() == 0
+
+
+def test_only_columns_that_models_read_are_stored(planted):
+    wide = planted.withColumn("unused", F.lit("x"))
+    assert gbt.keep_needed(wide, ["f_noise"], "churn").columns == [*gbt.KEYS, "f_noise", "churn"]
