@@ -214,3 +214,28 @@ def test_attributed_logs_are_totalled_by_day_without_another_shuffle(spark, sess
     assert re.search(r"hashpartitioning\(session_id#\d+, 12\)", plan) and not re.search(r"hashpartitioning\(session_id#\d+, \w*date", plan)
     plain = session_features(grid, shared.drop(SHARE))
     assert sorted(map(str, features.collect())) == sorted(map(str, plain.collect()))
+
+
+@pytest.mark.parametrize("operations", [("sum", "mean", "ewm"), ("first", "last", "min", "max", "len", "null_count", "sum_values")])
+def test_totals_by_month_equal_totals_by_day(spark, operations):
+    day = F.date_add(F.lit(D(2014, 1, 1)), (F.col("id") * 37 % 1100).cast("int"))
+    value = lambda n: F.when(F.col("id") % n != 0, F.col("id") * 7919 % 101)
+    listened = spark.range(900).select((F.col("id") % 3).alias("k"), day.alias("date"), value(4).alias("x"), value(3).alias("y"))
+    listened = listened.withColumn("week", F.floor(F.datediff("date", F.lit(D(1970, 1, 1))) / 7) % 64)
+    months = F.explode(F.sequence(F.lit(D(2013, 12, 1)), F.lit(D(2017, 3, 1)), F.expr("INTERVAL 1 MONTH")))
+    seen = spark.range(4).select(F.col("id").alias("k"), months.alias("observed"))
+    features = lambda **how: running_point_in_time(
+        seen, listened, "k", "observed", "date", ["x", "y"], operations, (1.0, 30.0), aux_parts=["week"], **how
+    ).orderBy("k", "observed").toPandas()
+    by_day, by_month = features(), features(monthly=True)
+    assert by_day.notna().any().all()
+    for name in by_day.columns[2:]:
+        assert by_month[name].astype(float).tolist() == pytest.approx(by_day[name].astype(float).tolist(), nan_ok=True)
+
+
+def test_logs_without_large_accounts_are_shuffled_once(spark, sessions, without_broadcast):
+    plan = attribute_logs(parse_logs(logs(spark)).valid, sessions, spread=Spread(12, []))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("REPARTITION_BY_NUM") == 1
+    logs_side = text[: text.index("REPARTITION_BY_NUM")]
+    assert logs_side.count("Exchange") == 1
