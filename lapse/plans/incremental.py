@@ -39,13 +39,15 @@ def merge_batch(
     """
     kept, bad = clean_transactions(raw_batch, settings)
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
-    day_rows(kept, settings).write.mode("overwrite").parquet(f"{root}/days/{name}")
-    stored = spark.read.parquet(*[f"{root}/days/{n}" for n in [*earlier, name]])
-    touched = kept.select("msno").distinct()
+    days = day_rows(kept, settings)
+    days.write.mode("overwrite").parquet(f"{root}/days/{name}")
+    stored = spark.read.schema(days.schema)
+    touched = stored.parquet(f"{root}/days/{name}").select("msno").distinct()
+    stored = stored.parquet(*[f"{root}/days/{n}" for n in [*earlier, name]])
     fresh = sessions_from_days(day_windows(merge_day_rows(stored.join(touched, "msno", "left_semi")), settings), settings)
     table = fresh.select(*SESSION_TABLE_COLUMNS)
     if earlier:
-        table = spark.read.parquet(f"{root}/versions/{earlier[-1]}").join(touched, "msno", "left_anti").unionByName(table)
+        table = spark.read.schema(table.schema).parquet(f"{root}/versions/{earlier[-1]}").join(touched, "msno", "left_anti").unionByName(table)
     version = f"{root}/versions/{name}"
     table.write.mode("overwrite").parquet(version)
     return version
@@ -63,6 +65,9 @@ def incremental_sessions(
     batches.  So a month that has changed since it was merged, or whose earlier
     months have changed or vanished, is merged again under another name, and
     payments that come back find their old version.
+
+    Payments to merge are first divided by month in one pass, so each batch
+    reads only its own.
     """
     month = F.col("transaction_date") - F.pmod("transaction_date", F.lit(100))
     hashes = F.sum(F.xxhash64(*transactions.columns).cast("decimal(38,0)"))
@@ -72,12 +77,16 @@ def incremental_sessions(
     for batch in batches:
         b = batch["first"] // 100
         chain = hashlib.sha1(f"{chain}/{b}/{batch['rows']}/{batch['sum']}".encode()).hexdigest()
-        name = f"{b}-{chain}"
-        if not exists(spark, f"{root}/committed/{name}"):
-            raw = transactions.where(F.col("transaction_date").between(batch["first"], batch["first"] + 99))
-            merge_batch(spark, raw, name, root, names, settings)
-            touch(spark, f"{root}/committed/{name}")
-        names.append(name)
+        names.append(f"{b}-{chain}")
+    waiting = [i for i, name in enumerate(names) if not exists(spark, f"{root}/committed/{name}")]
+    if waiting:
+        divided = f"{root}/batches/{names[-1]}"
+        new = transactions.withColumn("first", month).where(F.col("first").isin([batches[i]["first"] for i in waiting]))
+        new.write.mode("overwrite").partitionBy("first").parquet(divided)
+    for i in waiting:
+        raw = spark.read.schema(transactions.schema).parquet(f"{divided}/first={batches[i]['first']}")
+        merge_batch(spark, raw, names[i], root, names[:i], settings)
+        touch(spark, f"{root}/committed/{names[i]}")
     if not names:
         empty = clean_transactions(transactions.limit(0), settings).kept
         return sessions_from_days(day_windows(day_rows(empty, settings), settings), settings).select(*SESSION_TABLE_COLUMNS)

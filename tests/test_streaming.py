@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapse.operators.attribution import parse_logs
-from lapse.plans import streams
+from lapse.plans import incremental, streams
 from lapse.operators.sessions import clean_transactions, sessionize
 from lapse.plans.incremental import incremental_sessions
 from lapse.plans.sessions import load_sessions, sessionize_logs_job
@@ -102,3 +102,17 @@ def test_withdrawn_payments_leave_the_sessions(spark):
         found = incremental_sessions(spark, table(rows), root)
         want = sessionize(clean_transactions(table(rows)).kept).select(*found.columns)
         assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_month_is_merged_without_reading_the_others(spark, data_dir, monkeypatch):
+    payments = read_raw(spark, os.path.join(data_dir, "odd"), "transactions")
+    read, merge = [], incremental.merge_batch
+
+    def note_files(spark, raw_batch, *rest):
+        read.append(set(raw_batch.inputFiles()))
+        return merge(spark, raw_batch, *rest)
+
+    monkeypatch.setattr(incremental, "merge_batch", note_files)
+    incremental_sessions(spark, payments.where("transaction_date < 20150400"), tempfile.mkdtemp(prefix="lapse-incremental-"))
+    assert len(read) > 1 and all(read)
+    assert sum(map(len, read)) == len(set.union(*read))
