@@ -183,6 +183,20 @@ def test_logs_of_one_account_are_dealt_over_tasks(spark, without_broadcast):
     assert len({r.task for r in out}) > 1
 
 
+def test_logs_meet_their_sessions_without_the_name_of_their_user(spark, without_broadcast):
+    days = [(u, D(2016, 1, d)) for u in ("u", "v", None) for d in (2, 3, 12, 21)]
+    listened = spark.createDataFrame(days, "msno string, date date")
+    started = spark.createDataFrame([(u, f"{u}_0", D(2016, 1, 3)) for u in "uv"], "msno string, session_id string, session_start_date date")
+    out = attribute_logs(listened, started, spread=Spread(3, ["u"]))
+    shuffled = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert len(shuffled) == 1 and "msno" not in shuffled[0]
+    rows = out.collect()
+    assert sorted((r.msno, r.date.day, r.session_id) for r in rows if r.session_id) == [(u, d, f"{u}_0") for u in "uv" for d in (3, 12, 21)]
+    assert sorted(r.msno for r in rows if not r.session_id) == ["u", "v"]
+    assert len({bytes(r[SHARE]) for r in rows if r.msno == "v"}) == 1 < len({bytes(r[SHARE]) for r in rows if r.msno == "u"})
+    assert len({(r.msno, bytes(r[SHARE])) for r in rows}) == len({bytes(r[SHARE]) for r in rows})
+
+
 def test_large_accounts_are_found_and_tasks_follow_the_number_of_logs(spark):
     listened = spark.createDataFrame([("u",)] * 40 + [(f"v{i}",) for i in range(60)], "msno string")
     assert measure_spread(listened, most=10) == Spread(int(spark.conf.get("spark.sql.shuffle.partitions")) + 2, ["u"])
